@@ -78,10 +78,12 @@ def cap_at(df: DataFrame, col: str, cap: float | None) -> DataFrame:
     return df.withColumn(col, F.when(F.col(col) > F.lit(cap), F.lit(cap)).otherwise(F.col(col)))
 
 
-def cap_quantile(df: DataFrame, col: str, q: float = PRICE_CAP_QUANTILE, approximate: bool = False) -> DataFrame:
-    """Cap ``col`` at its q quantile over all rows; adds the cap as ``price_cap``-style column ``<col>_cap``."""
+def cap_quantile(
+    df: DataFrame, col: str, q: float = PRICE_CAP_QUANTILE, approximate: bool = False, cap_col: str = "cap"
+) -> DataFrame:
+    """Cap ``col`` at its q quantile over all rows and record the cap in ``cap_col``."""
     cap = quantile_value(df, col, q, approximate)
-    return cap_at(df, col, cap).withColumn(f"{col}_cap", F.lit(cap).cast("double"))
+    return cap_at(df, col, cap).withColumn(cap_col, F.lit(cap).cast("double"))
 
 
 def quantile_value(df: DataFrame, col: str, q: float, approximate: bool = False) -> float | None:
@@ -205,14 +207,18 @@ def drop_cap(products: DataFrame) -> DataFrame:
     return products.drop("price_cap")
 
 
-def repair_sales(sales: DataFrame, clean_products_df: DataFrame) -> DataFrame:
-    """Dedup, canonicalise payment labels, fill quantities, rebuild missing amounts (before capping)."""
-    deduped = checkpoint(dedup_rows(sales))
+def repair_deduped_sales(deduped: DataFrame, clean_products_df: DataFrame) -> DataFrame:
+    """Canonicalise payment labels, fill quantities, rebuild missing amounts of distinct sales."""
     labelled = deduped.withColumn("payment_mode", map_labels("payment_mode"))
     filled, _ = impute_median(labelled, "quantity")
     return recompute_amount(filled, clean_products_df)
 
 
+def repair_sales(sales: DataFrame, clean_products_df: DataFrame) -> DataFrame:
+    """Dedup, canonicalise payment labels, fill quantities, rebuild missing amounts (before capping)."""
+    return repair_deduped_sales(checkpoint(dedup_rows(sales)), clean_products_df)
+
+
 def clean_sales(sales: DataFrame, clean_products_df: DataFrame) -> DataFrame:
     """Dedup, canonicalise labels, impute quantities, rebuild missing amounts, cap amount outliers."""
     repaired = checkpoint(repair_sales(sales, clean_products_df))

@@ -76,7 +76,7 @@ def exact_quantiles(
     large_exists = (shape["largest"] or 0) > max_bracket
     large = counts.where(F.col("_n") > max_bracket)
     if not large_exists:
-        counts = counts.withColumn("_grid", F.lit(None).cast("array<double>"))
+        return _from_sorted_groups(vals, keys, by, probs)
     else:
         grids = (
             _join_state(vals, large.select(*keys), keys, state_small)
@@ -169,6 +169,26 @@ def exact_quantiles(
     return out
 
 
+def _from_sorted_groups(vals: DataFrame, keys: list[str], by: Sequence[str], probs: list[float]) -> DataFrame:
+    """Quantiles when every group is known to hold at most ``max_bracket`` values.
+
+    Each group's values are gathered into one sorted array (bounded by the checked count)
+    and the two ranks around each position are read from it.
+    """
+    sorted_groups = vals.groupBy(*keys).agg(F.sort_array(F.collect_list("_v")).alias("_s"))
+    prob_col = F.explode(F.array(*[F.lit(p) for p in probs])).alias("p")
+    with_p = sorted_groups.select(*keys, "_s", prob_col)
+    n = F.size("_s")
+    pos = F.col("p") * (n - 1)
+    lo_idx = F.floor(pos).cast("int")
+    hi_idx = F.least(lo_idx + 1, n - 1)
+    frac = pos - lo_idx
+    v_lo = F.element_at("_s", lo_idx + 1)
+    v_hi = F.element_at("_s", hi_idx + 1)
+    value = F.when(frac == 0, v_lo).otherwise(v_lo + frac * (v_hi - v_lo))
+    return with_p.select(*[F.col(b) for b in by], "p", value.alias("value"))
+
+
 def _small(df: DataFrame, rows: int = BROADCAST_STATE_ROWS) -> bool:
     """Whether ``df`` has at most ``rows`` rows, so that broadcasting it is safe."""
     return df.limit(rows + 1).count() <= rows

@@ -115,7 +115,7 @@ def explore_reports(view: DataFrame, top_n: int = 10) -> DataFrame:
     # Reports on small dimensions: a window per report over a handful of labels.
     small = grouped.where(F.col("report") != "top_products").withColumn("value", value)
     w_desc = Window.partitionBy("report").orderBy(F.desc("value"), "label")
-    w_year = Window.partitionBy("report").orderBy(F.col("label").cast("int"))
+    w_year = Window.partitionBy("report").orderBy(F.col("label").try_cast("int"))
     w_weekend = Window.partitionBy("report").orderBy("label")
     small = small.withColumn(
         "position",

@@ -98,7 +98,7 @@ EXPLORE_REPORTS_SQL = with_star(
     FROM grouped
 ), positioned AS (
     SELECT report, label, value, CAST(CASE
-        WHEN report = 'year' THEN row_number() OVER (PARTITION BY report ORDER BY CAST(label AS INTEGER))
+        WHEN report = 'year' THEN row_number() OVER (PARTITION BY report ORDER BY TRY_CAST(label AS INTEGER))
         WHEN report = 'weekend' THEN row_number() OVER (PARTITION BY report ORDER BY label)
         WHEN report = 'top_products' THEN row_number() OVER (PARTITION BY report ORDER BY rev DESC, label)
         ELSE row_number() OVER (PARTITION BY report ORDER BY value DESC, label) END AS INTEGER) AS position

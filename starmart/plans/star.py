@@ -17,7 +17,15 @@ import threading
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.operators.cleaning import clean_customers, clean_products, clean_region, clean_sales, drop_cap
+from starmart.operators.cleaning import (
+    clean_customers,
+    clean_products,
+    clean_region,
+    clean_sales,
+    dedup_rows,
+    drop_cap,
+    repair_deduped_sales,
+)
 from starmart.operators.joins import analytical_view
 from starmart.schemas import CALENDAR_END, CALENDAR_START, DIM_DATE, RAW_TABLES, SALES_VIEW
 from starmart.session import path_token, work_dir
@@ -119,6 +127,27 @@ def prepared_star(spark: SparkSession, raw_dir: str) -> dict[str, DataFrame]:
     return read_clean_tables(spark, clean_dir)
 
 
+def prepared_sales_dedup(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """The distinct raw sales rows of ``raw_dir``, written once per session."""
+    d = _prepared_dir(
+        spark,
+        raw_dir,
+        "sales_dedup",
+        lambda d: write_table(dedup_rows(load_raw_star(spark, raw_dir).sales), d, "fact_sales"),
+    )
+    return read_table(spark, d, "fact_sales", RAW_TABLES["fact_sales"])
+
+
+def prepared_repaired_sales(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Distinct sales with canonical labels, filled quantities and rebuilt amounts, before capping."""
+    def build(d: str) -> None:
+        products = prepared_star(spark, raw_dir)["dim_products"]
+        write_table(repair_deduped_sales(prepared_sales_dedup(spark, raw_dir), products), d, "fact_sales")
+
+    d = _prepared_dir(spark, raw_dir, "sales_repaired", build)
+    return read_table(spark, d, "fact_sales", RAW_TABLES["fact_sales"])
+
+
 def prepared_view(spark: SparkSession, raw_dir: str) -> DataFrame:
     """The analytical view of ``raw_dir``, built once per session into the shared work folder."""
     prepared_star(spark, raw_dir)
