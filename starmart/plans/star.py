@@ -30,6 +30,8 @@ from starmart.operators.joins import analytical_view
 from starmart.schemas import CALENDAR_END, CALENDAR_START, DIM_DATE, RAW_TABLES, SALES_VIEW
 from starmart.session import path_token, work_dir
 from starmart.sources.calendar import calendar_dimension
+from starmart.plans.star_sql import with_star
+from starmart.sources.csv import csv_scan, csv_sink
 from starmart.sources.tables import Star, load_raw_star, read_table, write_table
 
 CLEAN_TABLES = ("dim_region", "dim_customers", "dim_products", "dim_date", "fact_sales")
@@ -154,3 +156,47 @@ def prepared_view(spark: SparkSession, raw_dir: str) -> DataFrame:
     clean_dir = _prepared_dir(spark, raw_dir, "clean", lambda d: None)
     view_dir = _prepared_dir(spark, raw_dir, "view", lambda d: build_view(spark, clean_dir, d))
     return read_table(spark, view_dir, VIEW_TABLE, SALES_VIEW)
+
+
+def clean_star_job(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Clean the raw star into the session's work folder; table shapes before and after."""
+    return clean_star(spark, raw_dir, work_dir(spark, path_token(raw_dir), "clean_star"))
+
+
+def sales_analytical_view(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """The cleaned sales joined to cleaned customers, products, regions and the calendar, as written."""
+    return prepared_view(spark, raw_dir)
+
+
+def export_view_csv(spark: SparkSession, view: DataFrame, out_dir: str) -> DataFrame:
+    """Write ``view`` as headed CSV under ``out_dir`` (replacing it) and read it back with the view schema."""
+    path = csv_sink(view, f"{out_dir.rstrip('/')}/{VIEW_TABLE}.csv")
+    return csv_scan(spark, path, SALES_VIEW)
+
+
+def csv_export_view(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """The analytical view exported as headed CSV and read back."""
+    return export_view_csv(spark, prepared_view(spark, raw_dir), work_dir(spark, path_token(raw_dir), "export"))
+
+
+def _shape_sql(name: str, stage: str, source: str, columns: int) -> str:
+    return f"SELECT '{name}' AS table_name, '{stage}' AS stage, CAST(count(*) AS BIGINT) AS row_count, {columns} AS column_count FROM {source}"
+
+
+CLEAN_STAR_SQL = with_star(
+    "\nUNION ALL\n".join(
+        [
+            _shape_sql("dim_region", "raw", "dim_region", 4),
+            _shape_sql("dim_customers", "raw", "dim_customers", 7),
+            _shape_sql("dim_products", "raw", "dim_products", 5),
+            _shape_sql("fact_sales", "raw", "fact_sales", 10),
+            _shape_sql("dim_region", "clean", "clean_region", 4),
+            _shape_sql("dim_customers", "clean", "clean_customers", 7),
+            _shape_sql("dim_products", "clean", "clean_products", 5),
+            _shape_sql("dim_date", "clean", "calendar", 8),
+            _shape_sql("fact_sales", "clean", "clean_sales", 10),
+        ]
+    )
+)
+
+SALES_ANALYTICAL_VIEW_SQL = with_star("SELECT * FROM sales_view")
