@@ -131,7 +131,7 @@ def number_rows(df: DataFrame, order: Sequence[str], bucket_key: F.Column, rows:
     for i in range(buckets):
         offsets.append(acc)
         acc += sizes.get(i, 0)
-    offset = F.element_at(F.array(*[F.lit(o).cast("bigint") for o in offsets]), F.col("_b") + 1)
+    offset = F.element_at(F.array(*[F.lit(o).cast("bigint") for o in offsets]), (F.col("_b") + 1).cast("int"))
     w = Window.partitionBy("_b").orderBy(*order)
     return with_b.withColumn("_idx", offset + F.row_number().over(w) - 1).drop("_b")
 

@@ -109,7 +109,7 @@ def build_view(spark: SparkSession, clean_dir: str, out_dir: str) -> DataFrame:
     return read_table(spark, out_dir, VIEW_TABLE, SALES_VIEW)
 
 
-_lock = threading.Lock()
+_lock = threading.RLock()
 _prepared: dict[tuple[str, str, str], str] = {}
 
 
