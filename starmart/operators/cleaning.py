@@ -198,7 +198,7 @@ def clean_products(products: DataFrame, approximate_cap: bool = False) -> DataFr
 
     The result carries ``price_cap`` as an extra last column; :func:`drop_cap` removes it.
     """
-    imputed = materialize(impute_category_price(products), small_rows=0)
+    imputed = checkpoint(impute_category_price(products))
     cap = quantile_value(imputed, "unit_price", PRICE_CAP_QUANTILE, approximate_cap)
     return cap_at(imputed, "unit_price", cap).withColumn("price_cap", F.lit(cap).cast("double"))
 

@@ -70,20 +70,20 @@ def exact_quantiles(
     vals, keys = _values(df, value, by)
     fractions = [i / GRID for i in range(GRID + 1)]
 
-    counts = materialize(vals.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")))
-    shape = counts.agg(F.count(F.lit(1)).alias("groups"), F.max("_n").alias("largest")).first()
-    state_small = shape["groups"] * 2 * len(probs) <= BROADCAST_STATE_ROWS
+    group_counts = vals.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
+    shape = group_counts.agg(F.count(F.lit(1)).alias("groups"), F.max("_n").alias("largest")).first()
     large_exists = (shape["largest"] or 0) > max_bracket
-    large = counts.where(F.col("_n") > max_bracket)
     if not large_exists:
         return _from_sorted_groups(vals, keys, by, probs)
-    else:
-        grids = (
-            _join_state(vals, large.select(*keys), keys, state_small)
-            .groupBy(*keys)
-            .agg(F.percentile_approx("_v", fractions, ACCURACY).alias("_grid"))
-        )
-        counts = materialize(counts.join(grids, keys, "left"))
+    state_small = shape["groups"] * 2 * len(probs) <= BROADCAST_STATE_ROWS
+    counts = materialize(group_counts)
+    large = counts.where(F.col("_n") > max_bracket)
+    grids = (
+        _join_state(vals, large.select(*keys), keys, state_small)
+        .groupBy(*keys)
+        .agg(F.percentile_approx("_v", fractions, ACCURACY).alias("_grid"))
+    )
+    counts = materialize(counts.join(grids, keys, "left"))
 
     prob_rows = F.array(*[F.struct(F.lit(i).alias("pi"), F.lit(p).alias("p")) for i, p in enumerate(probs)])
     targets = (
@@ -107,14 +107,9 @@ def exact_quantiles(
         F.when(from_grid, _grid_at(F.col("_grid"), rel, 2)).otherwise(F.lit(float("inf"))).alias("_hi"),
         "_n",
     )
-    if large_exists:
-        state = _count_brackets(vals, state, keys, state_small)
-    else:
-        state = state.withColumn("_base", F.lit(0).cast("bigint")).withColumn("_m", F.col("_n"))
+    state = _count_brackets(vals, state, keys, state_small)
 
-    for _ in range(MAX_ROUNDS if large_exists else 1):
-        if not large_exists:
-            break
+    for _ in range(MAX_ROUNDS):
         state = materialize(state)
         pending = state.where((F.col("_m") > max_bracket) & (F.col("_lo") < F.col("_hi")))
         if pending.isEmpty():
