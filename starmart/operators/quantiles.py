@@ -233,7 +233,15 @@ def approx_quantiles(
 
 
 def approx_quantile_values(
-    df: DataFrame, value: str | Column, probs: Sequence[float], accuracy: int = 10000
+    df: DataFrame, value: str | Column, probs: Sequence[float], accuracy: int = 10000, exact_below: int = MAX_BRACKET
 ) -> list[float | None]:
+    """Whole-table quantiles from the sketch; a column of at most ``exact_below`` values is answered exactly.
+
+    Below that size the exact answer costs one bounded sort, and it satisfies any rank bound
+    the sketch would.
+    """
+    vals, _ = _values(df, value, ())
+    if vals.limit(exact_below + 1).count() <= exact_below:
+        return exact_quantile_values(df, value, probs)
     rows = {r["p"]: r["value"] for r in approx_quantiles(df, value, probs, accuracy=accuracy).collect()}
     return [rows.get(float(p)) for p in probs]

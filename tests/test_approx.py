@@ -35,3 +35,19 @@ def test_approx_buyers_within_five_percent(spark, small_dir):
     assert approx.keys() == exact.keys()
     for m, n in exact.items():
         assert approx[m] == pytest.approx(n, rel=0.05)
+
+
+def test_sketch_rank_error_is_bounded(spark):
+    import numpy as np
+
+    from starmart.operators.quantiles import approx_quantile_values
+
+    rng = np.random.default_rng(9)
+    vals = rng.lognormal(6, 2, 300_000).round(2)
+    df = spark.createDataFrame([(float(v),) for v in vals], "v double")
+    got = approx_quantile_values(df, "v", [0.25, 0.75, 0.99], exact_below=1000)
+    s = np.sort(vals)
+    n = len(s)
+    for p, v in zip([0.25, 0.75, 0.99], got):
+        rank = np.searchsorted(s, v)
+        assert abs(rank - p * (n - 1)) <= 0.001 * n
