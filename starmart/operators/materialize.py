@@ -2,13 +2,14 @@
 
 Long plans (a statistic feeding the next step) are cut so that later jobs do not recompute
 them and a lost executor does not trigger a long recomputation.  A table of checked small size
-is brought back as a local relation (a few hundred kilobytes at most); anything else is
-persisted and then checkpointed into the session's shared checkpoint folder.
+is brought back as a local relation (a few hundred kilobytes at most); anything else is written
+as a Parquet table under the session's shared checkpoint folder and read back.
 """
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
+import uuid
+
 from pyspark.sql import DataFrame
 
 SMALL_ROWS = 100_000
@@ -23,9 +24,10 @@ def materialize(df: DataFrame, small_rows: int = SMALL_ROWS) -> DataFrame:
 
 
 def checkpoint(df: DataFrame) -> DataFrame:
-    """Reliable checkpoint that computes ``df`` once (persisted while it is written)."""
-    df.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        return df.checkpoint(eager=True)
-    finally:
-        df.unpersist()
+    """Write ``df`` once as a Parquet table in the shared checkpoint folder and read it back."""
+    from starmart.session import work_dir
+
+    spark = df.sparkSession
+    path = work_dir(spark, "tables", uuid.uuid4().hex)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)

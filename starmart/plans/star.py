@@ -158,9 +158,26 @@ def prepared_view(spark: SparkSession, raw_dir: str) -> DataFrame:
     return read_table(spark, view_dir, VIEW_TABLE, SALES_VIEW)
 
 
+_shapes: dict[tuple[str, str], DataFrame] = {}
+
+
 def clean_star_job(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """Clean the raw star into the session's work folder; table shapes before and after."""
-    return clean_star(spark, raw_dir, work_dir(spark, path_token(raw_dir), "clean_star"))
+    """Clean the raw star into the session's work folder; table shapes before and after.
+
+    The cleaned tables are the same ones later jobs of the session read.
+    """
+    key = (spark.sparkContext.applicationId, raw_dir)
+
+    def build(d: str) -> None:
+        _shapes[key] = clean_star(spark, raw_dir, d)
+
+    clean_dir = _prepared_dir(spark, raw_dir, "clean", build)
+    if key not in _shapes:
+        raw = load_raw_star(spark, raw_dir)
+        raw_tables = {"dim_region": raw.region, "dim_customers": raw.customers, "dim_products": raw.products, "fact_sales": raw.sales}
+        shapes = table_shapes(raw_tables, "raw").unionByName(table_shapes(read_clean_tables(spark, clean_dir), "clean"))
+        _shapes[key] = spark.createDataFrame(shapes.collect(), shapes.schema)
+    return _shapes[key]
 
 
 def sales_analytical_view(spark: SparkSession, raw_dir: str) -> DataFrame:
