@@ -28,6 +28,11 @@ def revenue_by_region(view: DataFrame) -> DataFrame:
     return revenue_by(view, "region_name").orderBy(F.desc("revenue"), "region_name")
 
 
+def revenue_by_zone(view: DataFrame) -> DataFrame:
+    """Revenue per cleaned region zone, highest first (ties by zone)."""
+    return revenue_by(view, "zone").orderBy(F.desc("revenue"), "zone")
+
+
 def revenue_by_category(view: DataFrame) -> DataFrame:
     """Revenue per product category, highest first (ties by name)."""
     return revenue_by(view, "category").orderBy(F.desc("revenue"), "category")

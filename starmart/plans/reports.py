@@ -19,6 +19,11 @@ def revenue_by_region(spark: SparkSession, raw_dir: str) -> DataFrame:
     return ops.revenue_by_region(prepared_view(spark, raw_dir))
 
 
+def revenue_by_zone(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Revenue per compass zone of the region."""
+    return ops.revenue_by_zone(prepared_view(spark, raw_dir))
+
+
 def revenue_by_category(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Revenue per product category, highest first."""
     return ops.revenue_by_category(prepared_view(spark, raw_dir))
@@ -63,6 +68,7 @@ def _revenue_sql(key: str, order: str) -> str:
 
 REVENUE_BY_REGION_SQL = _revenue_sql("region_name", "revenue DESC, region_name")
 REVENUE_BY_CATEGORY_SQL = _revenue_sql("category", "revenue DESC, category")
+REVENUE_BY_ZONE_SQL = _revenue_sql("zone", "revenue DESC, zone")
 REVENUE_BY_YEAR_SQL = _revenue_sql("year", "year")
 REVENUE_BY_CUSTOMER_SEGMENT_SQL = _revenue_sql("customer_segment", "revenue DESC, customer_segment")
 REVENUE_BY_WEEKEND_SQL = _revenue_sql("is_weekend", "is_weekend")
