@@ -21,7 +21,7 @@ def rfm_metrics(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def snapshot_date(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """The reference day for recency: latest sale date plus one day."""
+    """The day recency is counted from: the latest sale date plus one day."""
     return ops.snapshot_date(prepared_view(spark, raw_dir))
 
 

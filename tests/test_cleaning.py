@@ -54,6 +54,7 @@ def test_clean_region_keeps_trailing_space(spark):
 
 
 def test_clean_customers_dedups_then_fills(spark):
+    # Customer names, cities and emails are made up for the test.
     rows = [
         ("C1", "  mary o'neil\t", None, " north city\n", "S", None, "Plus"),
         ("C1", "  mary o'neil\t", None, " north city\n", "S", None, "Plus"),
