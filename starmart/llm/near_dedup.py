@@ -108,17 +108,20 @@ def find_near_duplicates(
             hashes, _, counts, node = nodes_of(batch.column("body"))
             filled = np.flatnonzero(counts)
             if len(filled):
-                # Equal sets of a batch need one signature.
-                _, first = np.unique(node[filled], return_index=True)
+                node = node[filled]
                 bands, odd = signatures(hashes, counts[filled])
-                flat = pa.FixedSizeBinaryArray.from_buffers(pa.binary(odd.shape[1]), len(first), [None, pa.py_buffer(odd[first].copy())])
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(node[filled][first]), pa.FixedSizeListArray.from_arrays(pa.array(bands[first].ravel()), BANDS).cast(pa.list_(pa.int64())), flat.cast(pa.binary())],
-                    ["node", "bands", "odd"],
-                )
-
-    signed = narrow.mapInArrow(sign, "node long, bands array<bigint>, odd binary")
-    signed = checkpoint(signed.groupBy("node").agg(F.first("bands").alias("bands"), F.first("odd").alias("odd")))
+                # Equal sets of a batch need one signature.
+                again = np.ones(len(filled), bool)
+                again[np.unique(node, return_index=True)[1]] = False
+                lists = pa.array([None if skip else x for skip, x in zip(again, bands)], pa.list_(pa.int64()))
+                bits = pa.array([None if skip else x.tobytes() for skip, x in zip(again, odd)], pa.binary())
+                doc = batch.column("doc").to_numpy()[filled]
+                yield pa.RecordBatch.from_arrays([pa.array(doc), pa.array(node), lists, bits], ["doc", "node", "bands", "odd"])
+
+    every = checkpoint(narrow.mapInArrow(sign, "doc long, node long, bands array<bigint>, odd binary"))
+    first = every.groupBy("node").agg(F.min("doc").alias("first"))
+    signed = every.where("bands is not null").groupBy("node")
+    signed = checkpoint(signed.agg(F.first("bands").alias("bands"), F.first("odd").alias("odd")))
     members = signed.select("node", F.explode("bands").alias("bucket"))
     shared = members.groupBy("bucket").agg(F.count(F.lit(1)).alias("size")).where("size > 1").select("bucket")
     members = members.join(shared, "bucket").join(signed.select("node", "odd"), "node")
@@ -130,7 +133,7 @@ def find_near_duplicates(
 
     proposed = members.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(propose, "a long, b long")
     proposed = checkpoint(proposed.distinct())
-    links = _confirmed(narrow, proposed, percent)
+    links = _confirmed(narrow, first, proposed, percent)
     roots = connected_components(links)
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -139,8 +142,6 @@ def find_near_duplicates(
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(node), pa.array(counts)], [*batch.schema.names, "node", "n_shingles"])
 
     out = rows.mapInArrow(count, row_and(rows, "doc long, body string, node long, n_shingles long"))
-    # The few columns that decide are grouped apart from the texts.
-    first = narrow.mapInArrow(_sets, "doc long, node long").groupBy("node").agg(F.min("doc").alias("first"))
     first = first.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     smallest = first.groupBy("root").agg(F.min("first").alias("component"))
     component = first.join(smallest, "root").select("node", "component")
@@ -152,13 +153,6 @@ def find_near_duplicates(
     )
 
 
-def _sets(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in slices(batches, "body"):
-        _, _, counts, node = nodes_of(batch.column("body"))
-        filled = counts > 0
-        yield pa.RecordBatch.from_arrays([pa.array(batch.column("doc").to_numpy()[filled]), pa.array(node[filled])], ["doc", "node"])
-
-
 def whole_groups(batches: Iterable[pa.RecordBatch], key: str, rows: int = 1 << 16) -> Iterator[pa.RecordBatch]:
     """Sorted rows in blocks that never part rows of one key."""
     held: list[pa.RecordBatch] = []
@@ -217,18 +211,17 @@ def _tree(odd: np.ndarray, at: np.ndarray, most: int) -> tuple[np.ndarray, np.nd
     return at[np.array(left, np.int64)], at[np.array(right, np.int64)], at[np.array(heads)]
 
 
-def _confirmed(documents: DataFrame, proposed: DataFrame, percent: int) -> DataFrame:
+def _confirmed(documents: DataFrame, first: DataFrame, proposed: DataFrame, percent: int) -> DataFrame:
     """The proposed links whose full shingle sets are similar enough."""
     ends = proposed.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    # A bitmap of the nodes in question keeps all other texts from being shuffled.
-    asked = sketch.repeated_keys(ends, lambda b: np.repeat(mix(b.column("node").to_numpy().view(np.uint64)), 2), lambda b: b)
+    # A bitmap of the documents in question keeps all other texts from being shuffled.
+    ends = first.join(ends, "node").select("first")
+    asked = sketch.repeated_keys(ends, lambda b: np.repeat(mix(b.column("first").to_numpy().view(np.uint64)), 2), lambda b: b)
 
     def texts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "body"):
-            _, _, counts, node = nodes_of(batch.column("body"))
-            node, first = np.unique(node, return_index=True)
-            use = (counts[first] > 0) & sketch.may_repeat(asked.value, mix(node.view(np.uint64)))
-            yield pa.RecordBatch.from_arrays([pa.array(node[use]), batch.column("body").take(pa.array(first[use]))], ["node", "body"])
+            body = batch.column("body").filter(pa.array(sketch.may_repeat(asked.value, mix(batch.column("doc").to_numpy().view(np.uint64)))))
+            yield pa.RecordBatch.from_arrays([pa.array(nodes_of(body)[3]), body], ["node", "body"])
 
     found = documents.mapInArrow(texts, "node long, body string").groupBy("node").agg(F.first("body").alias("body"))
     found = checkpoint(found)
