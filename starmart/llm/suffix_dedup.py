@@ -121,23 +121,21 @@ def _blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
                 held, size, piece = [], 0, piece.slice(stop)
             if piece.num_rows:
                 held.append(piece)
-                size += piece.get_total_buffer_size() if piece.num_rows < 2 else _bytes(piece)
+                size += int(text_bytes(piece.column("stretch"))[1][-1])
     if held:
         yield pa.Table.from_batches(held)
 
 
-def _bytes(piece: pa.RecordBatch) -> int:
-    return int(text_bytes(piece.column("stretch"))[1][-1])
-
-
 def _later_strings(block: pa.Table, length: int) -> pa.RecordBatch:
     """The spans of a block covered by strings that also start earlier."""
     block = block.sort_by([("doc", "ascending"), ("start", "ascending")]).combine_chunks()
     doc, version, start, count = (block[c].to_numpy() for c in ("doc", "version", "start", "strings"))
-    stretch = block["stretch"].combine_chunks() if isinstance(block["stretch"], pa.ChunkedArray) else block["stretch"]
+    stretch = block["stretch"].combine_chunks()
     known = stretch.is_null().to_numpy(zero_copy_only=False)
     data, offsets = text_bytes(stretch)
-    sent = np.flatnonzero(~known)
+    # Equal strings have the same anchor, so a stretch alone with its anchor holds no repeat.
+    _, number, rows = np.unique(block["anchor"].to_numpy(), return_inverse=True, return_counts=True)
+    sent = np.flatnonzero(~known & (rows[number] > 1))
     # Stretches lie in the order of their documents, so a smaller position means an earlier string.
     size = count[sent]
     skip = np.cumsum(size) - size
