@@ -144,6 +144,28 @@ def forecast_table(view: DataFrame, by: Sequence[str] = (), horizon: int = HORIZ
     return history.unionByName(future)
 
 
+def holdout_metrics(monthly: DataFrame, held_out: int = HORIZON) -> DataFrame:
+    """R-squared and mean absolute error on the last ``held_out`` months of a model fitted to those before.
+
+    One row: train_months, holdout_months, r2, mae.  The measures are NULL without a fit, and r2
+    also where the held-out months have equal revenue.
+    """
+    last = monthly.agg(F.max("month_index")).first()[0]
+    first_held = F.lit((-1 if last is None else last) - held_out + 1)
+    train = monthly.where(F.col("month_index") < first_held)
+    held = fitted_values(monthly.where(F.col("month_index") >= first_held), fit_trend_seasonal(train))
+    # All 12 levels are known from 12 months on; with fewer than MIN_MONTHS every prediction is NULL.
+    error = F.col("revenue") - F.col("predicted_revenue")
+    sst = F.var_pop("revenue") * F.count(F.lit(1))
+    measured = held.agg(
+        F.count(F.lit(1)).alias("holdout_months"),
+        F.when((F.count("predicted_revenue") > 0) & (sst > 0), 1 - F.sum(error * error) / sst).alias("r2"),
+        F.avg(F.abs(error)).alias("mae"),
+    )
+    months = train.agg(F.count(F.lit(1)).alias("train_months"))
+    return months.join(measured).select("train_months", "holdout_months", "r2", "mae")
+
+
 def fit_metrics(forecast: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """In-sample R-squared and mean absolute error of the history rows of a forecast table."""
     hist = forecast.where(F.col("type") == "actual")

@@ -37,7 +37,7 @@ def analytical_view(
 
     NULL keys match nothing, and a sale without a matching dimension row keeps NULLs there.
     """
-    view = left_join_dimension(sales, region, "region_id", VIEW_REGION_COLUMNS, broadcast=True)
+    view = left_join_dimension(sales, region, "region_id", VIEW_REGION_COLUMNS)
     view = left_join_dimension(view, calendar, "date_id", VIEW_DATE_COLUMNS, broadcast=True)
     view = left_join_dimension(view, products, "product_id", VIEW_PRODUCT_COLUMNS)
     view = left_join_dimension(view, customers, "customer_id", VIEW_CUSTOMER_COLUMNS)

@@ -1,9 +1,8 @@
 """Cutting lineage.
 
 Long plans (a statistic feeding the next step) are cut so that later jobs do not recompute
-them and a lost executor does not trigger a long recomputation.  A table of checked small size
-is brought back as a local relation (a few hundred kilobytes at most); anything else is written
-as a Parquet table under the session's shared checkpoint folder and read back.
+them and a lost executor does not trigger a long recomputation: the result is written as a
+Parquet table under the session's shared checkpoint folder and read back.
 """
 
 from __future__ import annotations
@@ -12,21 +11,11 @@ import uuid
 
 from pyspark.sql import DataFrame
 
-SMALL_ROWS = 100_000
-
-
-def materialize(df: DataFrame, small_rows: int = SMALL_ROWS) -> DataFrame:
-    """Return ``df`` with its lineage cut; small results become a local relation."""
-    head = df.limit(small_rows + 1).collect()
-    if len(head) <= small_rows:
-        return df.sparkSession.createDataFrame(head, df.schema)
-    return checkpoint(df)
+from starmart.session import work_dir
 
 
 def checkpoint(df: DataFrame) -> DataFrame:
     """Write ``df`` once as a Parquet table in the shared checkpoint folder and read it back."""
-    from starmart.session import work_dir
-
     spark = df.sparkSession
     path = work_dir(spark, "tables", uuid.uuid4().hex)
     df.write.parquet(path)

@@ -1,17 +1,10 @@
 """Exact and approximate quantiles that hold at any data size.
 
 Spark's ``percentile`` is exact but keeps every distinct value of a group in one buffer, which
-fails once a column has billions of distinct values.  ``exact_quantiles`` instead narrows in
-on each wanted rank:
-
-1. Per group, count the values and take an approximate quantile grid (a mergeable sketch,
-   so this is an ordinary partial aggregation).
-2. For each wanted rank, take the grid values two cells either side as a bracket and count
-   exactly how many values lie below it and inside it.  If the rank is not inside, the
-   bracket is widened to the whole group; a bracket that is still large is narrowed again
-   with a grid over its own values.
-3. Once every bracket holds at most ``max_bracket`` values (or a single repeated value),
-   sort the values inside each bracket and pick the wanted rank.
+fails once a column has billions of distinct values.  ``exact_quantiles`` counts each distinct
+value instead, spreads them over the cluster in order, and sums the counts of the parts before
+each part.  The part that holds a wanted rank is then known, and only its values are numbered.
+A value repeated a billion times is one row; a group with a third of all values spans many parts.
 
 Quantiles use linear interpolation between the values at positions floor(q*(n-1)) and
 ceil(q*(n-1)) of the sorted non-NULL values; NaN counts as missing.
@@ -20,197 +13,58 @@ ceil(q*(n-1)) of the sorted non-NULL values; NaN counts as missing.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starmart.operators.materialize import materialize
+from starmart.operators.materialize import checkpoint
 
-GRID = 200
 ACCURACY = 10000
-MAX_BRACKET = 1_000_000
-MAX_ROUNDS = 8
-# States (group x rank) up to this many rows are broadcast to the value scan.
-BROADCAST_STATE_ROWS = 200_000
 
 
-def _values(df: DataFrame, value: str | Column, by: Sequence[str]) -> tuple[DataFrame, list[str]]:
+def _values(df: DataFrame, value: str | Column, by: Sequence[str]) -> DataFrame:
     v = F.col(value) if isinstance(value, str) else value
-    keys = list(by) if by else ["_g"]
-    cols = [F.col(b) for b in by] if by else [F.lit(0).alias("_g")]
-    vals = df.select(*cols, v.cast("double").alias("_v"))
-    return vals.where(F.col("_v").isNotNull() & ~F.isnan("_v")), keys
+    vals = df.select(*by, v.cast("double").alias("_v"))
+    return vals.where(F.col("_v").isNotNull() & ~F.isnan("_v"))
 
 
-def _grid_at(grid: Column, frac: Column, offset: int) -> Column:
-    """Grid value ``offset`` cells from fraction ``frac`` (clamped to the grid's ends)."""
-    cell = F.floor(frac * GRID) if offset < 0 else F.ceil(frac * GRID)
-    idx = F.least(F.greatest(cell + F.lit(offset), F.lit(0)), F.lit(GRID)).cast("int")
-    return F.element_at(grid, idx + 1)
-
-
-def _join_state(vals: DataFrame, state: DataFrame, keys: list[str], small: bool) -> DataFrame:
-    side = F.broadcast(state) if small else state
-    return vals.join(side, on=keys, how="inner")
-
-
-def exact_quantiles(
-    df: DataFrame,
-    value: str | Column,
-    probs: Sequence[float],
-    by: Sequence[str] = (),
-    max_bracket: int = MAX_BRACKET,
-) -> DataFrame:
+def exact_quantiles(df: DataFrame, value: str | Column, probs: Sequence[float], by: Sequence[str] = ()) -> DataFrame:
     """Exact interpolated quantiles of ``value`` per group of ``by``.
 
     Returns one row per group with a non-NULL value and per probability: ``*by, p, value``.
-    Runs a few small Spark jobs; the caller should persist ``df`` if it is costly to rebuild.
     """
-    probs = [float(p) for p in probs]
-    vals, keys = _values(df, value, by)
-    fractions = [i / GRID for i in range(GRID + 1)]
-
-    group_counts = vals.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
-    shape = group_counts.agg(F.count(F.lit(1)).alias("groups"), F.max("_n").alias("largest")).first()
-    large_exists = (shape["largest"] or 0) > max_bracket
-    if not large_exists:
-        return _from_sorted_groups(vals, keys, by, probs)
-    state_small = shape["groups"] * 2 * len(probs) <= BROADCAST_STATE_ROWS
-    counts = materialize(group_counts)
-    large = counts.where(F.col("_n") > max_bracket)
-    grids = (
-        _join_state(vals, large.select(*keys), keys, state_small)
-        .groupBy(*keys)
-        .agg(F.percentile_approx("_v", fractions, ACCURACY).alias("_grid"))
-    )
-    counts = materialize(counts.join(grids, keys, "left"))
-
-    prob_rows = F.array(*[F.struct(F.lit(i).alias("pi"), F.lit(p).alias("p")) for i, p in enumerate(probs)])
-    targets = (
-        counts.select(*keys, "_n", "_grid", F.explode(prob_rows).alias("_q"))
-        .select(*keys, "_n", "_grid", F.col("_q.pi").alias("pi"), F.col("_q.p").alias("p"))
-        .withColumn("_pos", F.col("p") * (F.col("_n") - 1))
-        .withColumn("_rlo", F.floor("_pos"))
-        .withColumn("_rhi", F.least(F.col("_rlo") + 1, F.col("_n") - 1))
-        .withColumn("_frac", F.col("_pos") - F.col("_rlo"))
-    )
-    ranks = (
-        targets.select(*keys, "_n", "_grid", F.explode(F.array_distinct(F.array("_rlo", "_rhi"))).alias("_r"))
-        .dropDuplicates([*keys, "_r"])
-    )
-    rel = F.when(F.col("_n") > 1, F.col("_r") / (F.col("_n") - 1)).otherwise(F.lit(0.0))
-    from_grid = F.col("_grid").isNotNull()
-    state = ranks.select(
-        *keys,
-        "_r",
-        F.when(from_grid, _grid_at(F.col("_grid"), rel, -2)).otherwise(F.lit(float("-inf"))).alias("_lo"),
-        F.when(from_grid, _grid_at(F.col("_grid"), rel, 2)).otherwise(F.lit(float("inf"))).alias("_hi"),
-        "_n",
+    by = list(by)
+    counted = _values(df, value, by).groupBy(*by, "_v").agg(F.count(F.lit(1)).alias("_n"))
+    spread = checkpoint(counted.repartitionByRange(*by, "_v").withColumn("_part", F.spark_partition_id()))
+    group = Window.partitionBy(*by)
+    parts = spread.groupBy(*by, "_part").agg(F.sum("_n").alias("_size")).select(
+        *by,
+        "_part",
+        "_size",
+        F.sum("_size").over(group).alias("_total"),
+        (F.sum("_size").over(group.orderBy("_part")) - F.col("_size")).alias("_before"),
     )
-    state = _count_brackets(vals, state, keys, state_small)
-
-    for _ in range(MAX_ROUNDS):
-        state = materialize(state)
-        pending = state.where((F.col("_m") > max_bracket) & (F.col("_lo") < F.col("_hi")))
-        if pending.isEmpty():
-            break
-        brackets = pending.select(*keys, "_lo", "_hi").dropDuplicates()
-        inside = _join_state(vals, brackets, keys, state_small).where(
-            F.col("_v").between(F.col("_lo"), F.col("_hi"))
-        )
-        sub_grids = inside.groupBy(*keys, "_lo", "_hi").agg(
-            F.percentile_approx("_v", fractions, ACCURACY).alias("_grid")
-        )
-        within = (F.col("_r") - F.col("_base")) / F.greatest(F.col("_m") - 1, F.lit(1))
-        refined = pending.join(sub_grids, [*keys, "_lo", "_hi"]).select(
-            *keys,
-            "_r",
-            _grid_at(F.col("_grid"), within, -2).alias("_lo"),
-            _grid_at(F.col("_grid"), within, 2).alias("_hi"),
-            "_n",
-        )
-        settled = state.where(~((F.col("_m") > max_bracket) & (F.col("_lo") < F.col("_hi"))))
-        state = settled.unionByName(_count_brackets(vals, refined, keys, state_small))
-    else:
-        raise RuntimeError("exact_quantiles did not narrow its brackets; raise max_bracket")
-
-    # Pick each rank inside its bracket.  A bracket of one repeated value needs no sort; any
-    # other bracket holds at most max_bracket values, gathered and sorted in one buffer.
-    single = state.where(F.col("_lo") == F.col("_hi")).select(*keys, "_r", F.col("_lo").alias("_val"))
-    multi = state.where(F.col("_lo") < F.col("_hi"))
-    multi_brackets = multi.select(*keys, "_lo", "_hi").dropDuplicates()
-    inside = _join_state(vals, multi_brackets, keys, state_small).where(
-        F.col("_v").between(F.col("_lo"), F.col("_hi"))
+    position = F.col("p") * (F.col("_total") - 1)
+    wanted = (
+        parts.withColumn("p", F.explode(F.array(*[F.lit(float(p)) for p in probs])))
+        .withColumn("_frac", position - F.floor(position))
+        .withColumn("_rank", F.explode(F.array_distinct(F.array(F.floor(position), F.ceil(position)))))
+        .where((F.col("_rank") >= F.col("_before")) & (F.col("_rank") < F.col("_before") + F.col("_size")))
+        .withColumn("_upper", F.col("_rank") > position)
+        .select(*[F.col(b).alias(f"_{i}") for i, b in enumerate(by)], F.col("_part").alias("_in"), "p", "_frac", "_rank", "_upper", "_before")
     )
-    sorted_brackets = inside.groupBy(*keys, "_lo", "_hi").agg(F.sort_array(F.collect_list("_v")).alias("_sorted"))
-    picked = multi.join(sorted_brackets, [*keys, "_lo", "_hi"]).select(
-        *keys, "_r", F.element_at("_sorted", (F.col("_r") - F.col("_base") + 1).cast("int")).alias("_val")
+    running = F.sum("_n").over(Window.partitionBy(*by, "_part").orderBy("_v"))
+    same = reduce(Column.__and__, [F.col(b).eqNullSafe(F.col(f"_{i}")) for i, b in enumerate(by)], F.col("_part") == F.col("_in"))
+    rank = F.col("_rank") - F.col("_before")
+    picked = spread.withColumn("_end", running).join(
+        wanted, same & (rank >= F.col("_end") - F.col("_n")) & (rank < F.col("_end"))
     )
-    values = single.unionByName(picked)
-
-    lo = values.select(*keys, F.col("_r").alias("_rlo"), F.col("_val").alias("_vlo"))
-    hi = values.select(*keys, F.col("_r").alias("_rhi"), F.col("_val").alias("_vhi"))
-    out = (
-        targets.join(lo, [*keys, "_rlo"])
-        .join(hi, [*keys, "_rhi"])
-        .select(
-            *[F.col(b) for b in by],
-            "p",
-            F.when(F.col("_frac") == 0, F.col("_vlo"))
-            .otherwise(F.col("_vlo") + F.col("_frac") * (F.col("_vhi") - F.col("_vlo")))
-            .alias("value"),
-        )
-    )
-    return out
-
-
-def _from_sorted_groups(vals: DataFrame, keys: list[str], by: Sequence[str], probs: list[float]) -> DataFrame:
-    """Quantiles when every group is known to hold at most ``max_bracket`` values.
-
-    Each group's values are gathered into one sorted array (bounded by the checked count)
-    and the two ranks around each position are read from it.
-    """
-    sorted_groups = vals.groupBy(*keys).agg(F.sort_array(F.collect_list("_v")).alias("_s"))
-    prob_col = F.explode(F.array(*[F.lit(p) for p in probs])).alias("p")
-    with_p = sorted_groups.select(*keys, "_s", prob_col)
-    n = F.size("_s")
-    pos = F.col("p") * (n - 1)
-    lo_idx = F.floor(pos).cast("int")
-    hi_idx = F.least(lo_idx + 1, n - 1)
-    frac = pos - lo_idx
-    v_lo = F.element_at("_s", lo_idx + 1)
-    v_hi = F.element_at("_s", hi_idx + 1)
-    value = F.when(frac == 0, v_lo).otherwise(v_lo + frac * (v_hi - v_lo))
-    return with_p.select(*[F.col(b) for b in by], "p", value.alias("value"))
-
-
-def _small(df: DataFrame, rows: int = BROADCAST_STATE_ROWS) -> bool:
-    """Whether ``df`` has at most ``rows`` rows, so that broadcasting it is safe."""
-    return df.limit(rows + 1).count() <= rows
-
-
-def _count_brackets(vals: DataFrame, state: DataFrame, keys: list[str], small: bool) -> DataFrame:
-    """Attach to each (group, rank, bracket) the exact counts below and inside the bracket.
-
-    A rank that falls outside its bracket (the sketch was off) gets the whole group instead.
-    """
-    brackets = state.select(*keys, "_lo", "_hi").dropDuplicates()
-    joined = _join_state(vals, brackets, keys, small)
-    counted = joined.groupBy(*keys, "_lo", "_hi").agg(
-        F.count_if(F.col("_v") < F.col("_lo")).alias("_base"),
-        F.count_if(F.col("_v").between(F.col("_lo"), F.col("_hi"))).alias("_m"),
-    )
-    state = state.join(counted, [*keys, "_lo", "_hi"], "left").fillna(0, ["_base", "_m"])
-    ok = (F.col("_base") <= F.col("_r")) & (F.col("_r") < F.col("_base") + F.col("_m"))
-    return state.select(
-        *keys,
-        "_r",
-        F.when(ok, F.col("_lo")).otherwise(F.lit(float("-inf"))).alias("_lo"),
-        F.when(ok, F.col("_hi")).otherwise(F.lit(float("inf"))).alias("_hi"),
-        "_n",
-        F.when(ok, F.col("_base")).otherwise(F.lit(0)).alias("_base"),
-        F.when(ok, F.col("_m")).otherwise(F.col("_n")).alias("_m"),
+    ends = picked.groupBy(*by, "p", "_frac").agg(
+        F.max(F.when(~F.col("_upper"), F.col("_v"))).alias("_low"), F.max(F.when(F.col("_upper"), F.col("_v"))).alias("_high")
     )
+    between = F.col("_low") + F.col("_frac") * (F.col("_high") - F.col("_low"))
+    return ends.select(*by, "p", F.coalesce(between, F.col("_low")).alias("value"))
 
 
 def exact_quantile_values(df: DataFrame, value: str | Column, probs: Sequence[float]) -> list[float | None]:
@@ -219,29 +73,9 @@ def exact_quantile_values(df: DataFrame, value: str | Column, probs: Sequence[fl
     return [rows.get(float(p)) for p in probs]
 
 
-def approx_quantiles(
-    df: DataFrame, value: str | Column, probs: Sequence[float], by: Sequence[str] = (), accuracy: int = 10000
-) -> DataFrame:
-    """Approximate quantiles from a mergeable sketch: rank error about n / accuracy."""
-    v = F.col(value) if isinstance(value, str) else value
-    vals = df.select(*by, v.cast("double").alias("_v")).where(F.col("_v").isNotNull() & ~F.isnan("_v"))
-    agg = vals.groupBy(*by).agg(F.percentile_approx("_v", [float(p) for p in probs], accuracy).alias("_q"))
-    return agg.select(
-        *by,
-        F.posexplode("_q").alias("_i", "value"),
-    ).select(*by, F.element_at(F.array(*[F.lit(float(p)) for p in probs]), F.col("_i") + 1).alias("p"), "value")
-
-
 def approx_quantile_values(
-    df: DataFrame, value: str | Column, probs: Sequence[float], accuracy: int = 10000, exact_below: int = MAX_BRACKET
+    df: DataFrame, value: str | Column, probs: Sequence[float], accuracy: int = ACCURACY
 ) -> list[float | None]:
-    """Whole-table quantiles from the sketch; a column of at most ``exact_below`` values is answered exactly.
-
-    Below that size the exact answer costs one bounded sort, and it satisfies any rank bound
-    the sketch would.
-    """
-    vals, _ = _values(df, value, ())
-    if vals.limit(exact_below + 1).count() <= exact_below:
-        return exact_quantile_values(df, value, probs)
-    rows = {r["p"]: r["value"] for r in approx_quantiles(df, value, probs, accuracy=accuracy).collect()}
-    return [rows.get(float(p)) for p in probs]
+    """Whole-table quantiles from a mergeable sketch: values of the column, with a rank error of about n / accuracy."""
+    found = _values(df, value, ()).agg(F.percentile_approx("_v", [float(p) for p in probs], accuracy)).first()[0]
+    return found or [None] * len(probs)

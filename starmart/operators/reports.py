@@ -86,9 +86,8 @@ def _rank_window():
 def explore_reports(view: DataFrame, top_n: int = 10) -> DataFrame:
     """The seven exploratory reports stacked in one table: report, label, value, position.
 
-    The view is scanned once: a single aggregation over grouping sets produces the revenue
-    per region, category, year, segment, weekend flag and product, and the row count per
-    payment mode.
+    The view is scanned twice, each time for few columns: once for all reports on small dimensions
+    and once for products.
     """
     labels = {
         "region": F.col("region_name"),
@@ -97,19 +96,20 @@ def explore_reports(view: DataFrame, top_n: int = 10) -> DataFrame:
         "customer_segment": F.col("customer_segment"),
         "weekend": F.col("is_weekend").cast("string"),
         "payment_mode": F.col("payment_mode"),
-        "top_products": F.col("product_id"),
     }
-    stacked = view.select(
-        F.explode(
-            F.array(*[F.struct(F.lit(name).alias("report"), expr.alias("label")) for name, expr in labels.items()])
-        ).alias("g"),
-        "total_amount",
-    ).select("g.report", "g.label", "total_amount")
-    grouped = (
+    revenue, nothing = F.sum(F.col("total_amount").cast("decimal(28,6)")), F.lit(0).cast("decimal(38,6)")
+    # One scan sums the sales by all small columns together; the reports are sums of that small table.
+    together = view.groupBy(*[expr.alias(name) for name, expr in labels.items()]).agg(
+        revenue.alias("_rev"), F.count(F.lit(1)).alias("_rows")
+    )
+    stacked = together.select(
+        F.explode(F.array(*[F.struct(F.lit(name).alias("report"), F.col(name).alias("label")) for name in labels])).alias("g"),
+        "_rev", "_rows",
+    ).select("g.report", "g.label", "_rev", "_rows")
+    small = (
         stacked.where(F.col("label").isNotNull())
         .groupBy("report", "label")
-        .agg(F.sum(F.col("total_amount").cast("decimal(28,6)")).alias("_rev"), F.count(F.lit(1)).alias("_rows"))
-        .withColumn("_rev", F.coalesce("_rev", F.lit(0).cast("decimal(38,6)")))
+        .agg(F.coalesce(F.sum("_rev"), nothing).alias("_rev"), F.sum("_rows").alias("_rows"))
     )
     from pyspark.sql import Window
 
@@ -118,7 +118,7 @@ def explore_reports(view: DataFrame, top_n: int = 10) -> DataFrame:
         .otherwise(F.bround("_rev", 2).cast("double"))
     )
     # Reports on small dimensions: a window per report over a handful of labels.
-    small = grouped.where(F.col("report") != "top_products").withColumn("value", value)
+    small = small.withColumn("value", value)
     w_desc = Window.partitionBy("report").orderBy(F.desc("value"), "label")
     w_year = Window.partitionBy("report").orderBy(F.col("label").try_cast("int"))
     w_weekend = Window.partitionBy("report").orderBy("label")
@@ -129,13 +129,15 @@ def explore_reports(view: DataFrame, top_n: int = 10) -> DataFrame:
         .otherwise(F.row_number().over(w_desc))
         .cast("int"),
     )
-    # Products grow with the data: a distributed top-k, then positions over those k rows.
+    # Products grow with the data: a scan of two columns and a distributed top-k, then positions over those k rows.
     top = (
-        grouped.where(F.col("report") == "top_products")
-        .orderBy(F.desc("_rev"), "label")
+        view.where(F.col("product_id").isNotNull())
+        .groupBy(F.col("product_id").alias("label"))
+        .agg(F.bround(F.coalesce(revenue, nothing), 2).cast("double").alias("value"))
+        .orderBy(F.desc("value"), "label")
         .limit(top_n)
-        .withColumn("value", F.bround("_rev", 2).cast("double"))
-        .withColumn("position", F.row_number().over(Window.orderBy(F.desc("_rev"), "label")).cast("int"))
+        .withColumn("report", F.lit("top_products"))
+        .withColumn("position", F.row_number().over(Window.orderBy(F.desc("value"), "label")).cast("int"))
     )
     cols = ["report", "label", "value", "position"]
     return small.select(*cols).unionByName(top.select(*cols))

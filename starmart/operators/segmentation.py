@@ -27,9 +27,7 @@ N_INIT = 10
 SEED = 42
 # Rows per partition of the k-means input; the partition count follows from the row count only.
 FIT_ROWS_PER_PARTITION = 500_000
-MAX_FIT_PARTITIONS = 4096
 MAX_ITER = 100
-MAX_POLISH = 100
 
 
 def snapshot_date(view: DataFrame) -> DataFrame:
@@ -135,7 +133,7 @@ def kmeans_clusters(
     features = list(features)
     if fit_partitions is None:
         rows = df.count()
-        fit_partitions = max(1, min(MAX_FIT_PARTITIONS, -(-rows // FIT_ROWS_PER_PARTITION)))
+        fit_partitions = max(1, -(-rows // FIT_ROWS_PER_PARTITION))
     laid_out = df.repartition(fit_partitions, key).sortWithinPartitions(key)
     vec = VectorAssembler(inputCols=features, outputCol="_features").transform(laid_out).select(key, *features, "_features")
     vec = vec.persist(StorageLevel.MEMORY_AND_DISK)
@@ -149,14 +147,14 @@ def kmeans_clusters(
             fits = list(pool.map(fit, range(n_init)))
         _, _, centers = min(fits)
         points = vec.select(key, *features)
-        for _ in range(MAX_POLISH):
+        moved = True
+        while moved:
             cluster, _ = _nearest(features, centers)
             means = points.withColumn("_c", cluster).groupBy("_c").agg(*[F.avg(f).alias(f) for f in features]).collect()
             new = [list(c) for c in centers]
             for r in means:
                 new[r["_c"]] = [float(r[f]) for f in features]
-            if new == centers:
-                break
+            moved = not points.where(cluster != _nearest(features, new)[0]).isEmpty()
             centers = new
         cluster, dist = _nearest(features, centers)
         assigned = df.withColumn("cluster", cluster).withColumn("_d", dist)

@@ -22,7 +22,6 @@ from starmart.plans.star import (
 from starmart.plans.star_sql import PAYMENT_CASE_SQL, strip_sql, title_sql, with_star
 from starmart.schemas import SALE_KEY
 from starmart.sources.tables import load_raw_star
-from starmart.operators.materialize import materialize
 
 
 def dedup_sales_rows(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -133,7 +132,7 @@ def amount_quantiles(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Exact interpolated quantiles of cleaned sale amounts."""
     sales = prepared_star(spark, raw_dir)["fact_sales"]
     out = exact_quantiles(sales, "total_amount", AMOUNT_PROBABILITIES)
-    return materialize(out.select("p", F.col("value").alias("amount")))
+    return out.select("p", F.col("value").alias("amount"))
 
 
 DEDUP_SALES_ROWS_SQL = "SELECT DISTINCT * FROM fact_sales"

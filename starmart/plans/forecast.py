@@ -11,6 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from starmart.operators import forecast as ops
+from starmart.operators.materialize import checkpoint
 from starmart.plans.star import prepared_view
 from starmart.session import path_token, work_dir
 from starmart.sources.tables import read_table, write_table
@@ -59,6 +60,19 @@ def forecast_fit_metrics(spark: SparkSession, raw_dir: str) -> DataFrame:
     return ops.fit_metrics(ops.forecast_table(prepared_view(spark, raw_dir)))
 
 
+def forecast_holdout_metrics(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """How well the fit predicts the last six months of the history when it has not seen them."""
+    return ops.holdout_metrics(checkpoint(ops.monthly_revenue(prepared_view(spark, raw_dir))))
+
+
+def monthly_region_revenue(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Unrounded revenue per region and month, gap-free, written as a table: the input of the forecast by region."""
+    monthly = ops.monthly_revenue(prepared_view(spark, raw_dir), ["region_name"])
+    out = work_dir(spark, path_token(raw_dir), "monthly_region_revenue")
+    write_table(monthly, out, "monthly_region_revenue")
+    return read_table(spark, out, "monthly_region_revenue")
+
+
 def forecast_by_region(spark: SparkSession, raw_dir: str) -> DataFrame:
     """One fitted history and six-month forecast per region, all in one job."""
     return ops.forecast_table(prepared_view(spark, raw_dir), ["region_name"])

@@ -7,9 +7,8 @@ from pyspark.sql import functions as F
 
 from starmart.operators import segmentation as ops
 from starmart.operators.materialize import checkpoint
-from starmart.plans.star import prepared_view
+from starmart.plans.star import prepared_dir, prepared_view
 from starmart.plans.star_sql import with_star
-from starmart.session import path_token, work_dir
 from starmart.sources.tables import read_table, write_table
 
 Z_COLUMNS = ("z_recency", "z_frequency", "z_monetary")
@@ -56,24 +55,27 @@ def kmeans_clusters(spark: SparkSession, raw_dir: str) -> DataFrame:
     return ops.kmeans_clusters(z, Z_COLUMNS).select("customer_id", F.col("cluster").cast("int").alias("cluster"), "cost")
 
 
-def segment_table(spark: SparkSession, view: DataFrame, out_dir: str) -> DataFrame:
-    """Segment every buyer of ``view``, write the segment table to ``out_dir`` and read it back."""
+def segment_tables(spark: SparkSession, view: DataFrame, out_dir: str) -> None:
+    """Segment every buyer of ``view``; write the segment table and the segments' averages to ``out_dir``."""
     rfm = checkpoint(ops.rfm_metrics(view))
     labelled = ops.label_segments(fit_segments(rfm))
     out = labelled.select("customer_id", "recency", "frequency", "monetary", "cluster", "segment")
     write_table(out, out_dir, "customer_segments")
-    return read_table(spark, out_dir, "customer_segments")
+    write_table(ops.segment_summary(read_table(spark, out_dir, "customer_segments")), out_dir, "segment_summary")
+
+
+def _segments_dir(spark: SparkSession, raw_dir: str) -> str:
+    return prepared_dir(spark, raw_dir, "segments", lambda d: segment_tables(spark, prepared_view(spark, raw_dir), d))
 
 
 def customer_segments(spark: SparkSession, raw_dir: str) -> DataFrame:
     """One labelled row per buyer: RFM values, k-means cluster and segment name."""
-    out = work_dir(spark, path_token(raw_dir), "segments")
-    return segment_table(spark, prepared_view(spark, raw_dir), out)
+    return read_table(spark, _segments_dir(spark, raw_dir), "customer_segments")
 
 
 def segment_report(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """Average recency, frequency, monetary and customer count per k-means segment."""
-    return ops.segment_summary(customer_segments(spark, raw_dir))
+    """Average recency, frequency, monetary and customer count per segment of ``customer_segments``."""
+    return read_table(spark, _segments_dir(spark, raw_dir), "segment_summary")
 
 
 RFM_CTES = """, snapshot AS (SELECT max(date) + 1 AS snapshot_date FROM sales_view),

@@ -6,22 +6,24 @@ cleaned tables into the flat analytical view and writes it.  Reports, forecasts
 read those written tables, so the cleaning work is done once and later jobs start from files
 rather than from a long lineage.
 
-``prepared_star`` / ``prepared_view`` run these once per session and input folder, into the
-session's shared work folder, for jobs that are handed only the raw folder.
+``prepared_star`` / ``prepared_view`` run these once per session and state of the input files,
+into the session's shared work folder, for jobs that are handed only the raw folder.
 """
 
 from __future__ import annotations
 
 import threading
+import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.operators.cleaning import (
+    cap_iqr,
     clean_customers,
     clean_products,
     clean_region,
-    clean_sales,
     dedup_rows,
     drop_cap,
     repair_deduped_sales,
@@ -32,7 +34,7 @@ from starmart.session import path_token, work_dir
 from starmart.sources.calendar import calendar_dimension
 from starmart.plans.star_sql import with_star
 from starmart.sources.csv import csv_scan, csv_sink
-from starmart.sources.tables import Star, load_raw_star, read_table, write_table
+from starmart.sources.tables import Star, input_token, load_raw_star, read_table, write_table
 
 CLEAN_TABLES = ("dim_region", "dim_customers", "dim_products", "dim_date", "fact_sales")
 VIEW_TABLE = "sales_analytical_view"
@@ -71,18 +73,23 @@ def table_shapes(tables: dict[str, DataFrame], stage: str) -> DataFrame:
     return out
 
 
-def clean_star(spark: SparkSession, raw_dir: str, out_dir: str) -> DataFrame:
+def clean_star(spark: SparkSession, raw_dir: str, out_dir: str, stages_dir: str | None = None) -> DataFrame:
     """Clean the raw star in ``raw_dir`` and write the five cleaned tables to ``out_dir``.
 
     Returns table shapes before (``raw``) and after (``clean``) cleaning.  Earlier output in
-    ``out_dir`` is replaced.
+    ``out_dir`` is replaced.  The sales are written once distinct and once repaired on the way;
+    these tables stay in ``stages_dir`` if it is given, and are removed otherwise.
     """
+    stages = stages_dir or work_dir(spark, "stages", uuid.uuid4().hex)
     raw = load_raw_star(spark, raw_dir)
     cleaned = clean_dimensions(spark, raw)
     # Products first: the sales cleaning reads the written, cleaned prices.
     write_table(cleaned["dim_products"], out_dir, "dim_products")
     products = read_table(spark, out_dir, "dim_products", RAW_TABLES["dim_products"])
-    cleaned["fact_sales"] = clean_sales(raw.sales, products)
+    write_table(dedup_rows(raw.sales), stages, "sales_distinct")
+    write_table(repair_deduped_sales(_stage(spark, stages, "sales_distinct"), products), stages, "sales_repaired")
+    repaired = _stage(spark, stages, "sales_repaired")
+    cleaned["fact_sales"] = cap_iqr(repaired, "total_amount")
     for name in ("dim_region", "dim_customers", "dim_date", "fact_sales"):
         write_table(cleaned[name], out_dir, name)
     written = read_clean_tables(spark, out_dir)
@@ -93,7 +100,16 @@ def clean_star(spark: SparkSession, raw_dir: str, out_dir: str) -> DataFrame:
         "fact_sales": raw.sales,
     }
     shapes = table_shapes(raw_tables, "raw").unionByName(table_shapes(written, "clean"))
-    return spark.createDataFrame(shapes.collect(), shapes.schema)
+    shapes = spark.createDataFrame(shapes.collect(), shapes.schema)
+    if stages_dir is None:
+        # The folder was made above, under a name of its own.
+        path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(stages)
+        path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+    return shapes
+
+
+def _stage(spark: SparkSession, stages_dir: str, name: str) -> DataFrame:
+    return read_table(spark, stages_dir, name, RAW_TABLES["fact_sales"])
 
 
 def read_clean_tables(spark: SparkSession, clean_dir: str) -> dict[str, DataFrame]:
@@ -110,74 +126,53 @@ def build_view(spark: SparkSession, clean_dir: str, out_dir: str) -> DataFrame:
 
 
 _lock = threading.RLock()
-_prepared: dict[tuple[str, str, str], str] = {}
+_prepared: dict[str, DataFrame | None] = {}
+
 
+def prepared_dir(spark: SparkSession, raw_dir: str, kind: str, build: Callable[[str], DataFrame | None]) -> str:
+    """The folder of a table set built from ``raw_dir``; built once for the input files as they are now.
 
-def _prepared_dir(spark: SparkSession, raw_dir: str, kind: str, build) -> str:
-    key = (spark.sparkContext.applicationId, raw_dir, kind)
+    When a file of the raw tables is added, removed or rewritten, the next call builds anew.
+    """
+    target = work_dir(spark, input_token(spark, raw_dir, list(RAW_TABLES)), kind)
     with _lock:
-        if key not in _prepared:
-            target = work_dir(spark, path_token(raw_dir), kind)
-            build(target)
-            _prepared[key] = target
-        return _prepared[key]
+        if target not in _prepared:
+            _prepared[target] = build(target)
+    return target
+
+
+def _clean_dir(spark: SparkSession, raw_dir: str) -> str:
+    return prepared_dir(spark, raw_dir, "clean", lambda d: clean_star(spark, raw_dir, d, f"{d}/stages"))
 
 
 def prepared_star(spark: SparkSession, raw_dir: str) -> dict[str, DataFrame]:
-    """The cleaned star of ``raw_dir``, cleaned once per session into the shared work folder."""
-    clean_dir = _prepared_dir(spark, raw_dir, "clean", lambda d: clean_star(spark, raw_dir, d))
-    return read_clean_tables(spark, clean_dir)
+    """The cleaned star of ``raw_dir``, in the shared work folder."""
+    return read_clean_tables(spark, _clean_dir(spark, raw_dir))
 
 
 def prepared_sales_dedup(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """The distinct raw sales rows of ``raw_dir``, written once per session."""
-    d = _prepared_dir(
-        spark,
-        raw_dir,
-        "sales_dedup",
-        lambda d: write_table(dedup_rows(load_raw_star(spark, raw_dir).sales), d, "fact_sales"),
-    )
-    return read_table(spark, d, "fact_sales", RAW_TABLES["fact_sales"])
+    """The distinct raw sales rows of ``raw_dir``, as written while cleaning."""
+    return _stage(spark, f"{_clean_dir(spark, raw_dir)}/stages", "sales_distinct")
 
 
 def prepared_repaired_sales(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Distinct sales with canonical labels, filled quantities and rebuilt amounts, before capping."""
-    def build(d: str) -> None:
-        products = prepared_star(spark, raw_dir)["dim_products"]
-        write_table(repair_deduped_sales(prepared_sales_dedup(spark, raw_dir), products), d, "fact_sales")
-
-    d = _prepared_dir(spark, raw_dir, "sales_repaired", build)
-    return read_table(spark, d, "fact_sales", RAW_TABLES["fact_sales"])
+    return _stage(spark, f"{_clean_dir(spark, raw_dir)}/stages", "sales_repaired")
 
 
 def prepared_view(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """The analytical view of ``raw_dir``, built once per session into the shared work folder."""
-    prepared_star(spark, raw_dir)
-    clean_dir = _prepared_dir(spark, raw_dir, "clean", lambda d: None)
-    view_dir = _prepared_dir(spark, raw_dir, "view", lambda d: build_view(spark, clean_dir, d))
+    """The analytical view of ``raw_dir``, in the shared work folder."""
+    clean_dir = _clean_dir(spark, raw_dir)
+    view_dir = prepared_dir(spark, raw_dir, "view", lambda d: build_view(spark, clean_dir, d))
     return read_table(spark, view_dir, VIEW_TABLE, SALES_VIEW)
 
 
-_shapes: dict[tuple[str, str], DataFrame] = {}
-
-
 def clean_star_job(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Clean the raw star into the session's work folder; table shapes before and after.
 
     The cleaned tables are the same ones later jobs of the session read.
     """
-    key = (spark.sparkContext.applicationId, raw_dir)
-
-    def build(d: str) -> None:
-        _shapes[key] = clean_star(spark, raw_dir, d)
-
-    clean_dir = _prepared_dir(spark, raw_dir, "clean", build)
-    if key not in _shapes:
-        raw = load_raw_star(spark, raw_dir)
-        raw_tables = {"dim_region": raw.region, "dim_customers": raw.customers, "dim_products": raw.products, "fact_sales": raw.sales}
-        shapes = table_shapes(raw_tables, "raw").unionByName(table_shapes(read_clean_tables(spark, clean_dir), "clean"))
-        _shapes[key] = spark.createDataFrame(shapes.collect(), shapes.schema)
-    return _shapes[key]
+    return _prepared[_clean_dir(spark, raw_dir)]
 
 
 def sales_analytical_view(spark: SparkSession, raw_dir: str) -> DataFrame:

@@ -6,7 +6,9 @@ Reads use the declared schemas, so column pruning and filters reach the Parquet
 
 from __future__ import annotations
 
-from dataclasses import dataclass, replace
+import hashlib
+from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -40,6 +42,18 @@ def write_table(df: DataFrame, root: str, name: str, partition_by: tuple[str, ..
     return path
 
 
+def input_token(spark: SparkSession, root: str, names: Sequence[str]) -> str:
+    """A short token for the tables' present files; it changes when a file is added, removed or rewritten."""
+    files = []
+    for name in names:
+        path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(table_path(root, name))
+        found = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listFiles(path, True)
+        while found.hasNext():
+            f = found.next()
+            files.append(f"{f.getPath()} {f.getLen()} {f.getModificationTime()}")
+    return hashlib.sha1("\n".join(sorted(files)).encode()).hexdigest()[:16]
+
+
 @dataclass(frozen=True)
 class Star:
     """The four tables of the retail star: one sales fact and three dimensions."""
@@ -49,9 +63,6 @@ class Star:
     products: DataFrame
     sales: DataFrame
 
-    def with_tables(self, **tables: DataFrame) -> "Star":
-        return replace(self, **tables)
-
 
 def load_raw_star(spark: SparkSession, root: str) -> Star:
     """Read the raw star tables from ``root`` with their declared schemas."""

@@ -14,12 +14,13 @@ def test_approx_fence_within_one_percent(spark, small_dir):
         assert approx[col] == pytest.approx(exact[col], rel=0.01)
 
 
-def test_approx_price_cap_within_one_percent(spark, small_dir):
-    exact = {r.product_id: r.unit_price for r in cleaning.clean_products(spark, small_dir).collect()}
-    approx = cleaning.approx_price_cap(spark, small_dir).collect()
-    assert len(approx) == len(exact)
-    for r in approx:
-        assert r.unit_price == pytest.approx(exact[r.product_id], rel=0.01)
+def test_approx_price_cap_is_a_price_near_the_exact_cap(spark, medium_dir):
+    exact = cleaning.cap_price_quantile(spark, medium_dir).agg(F.max("unit_price")).first()[0]
+    approx = cleaning.approx_price_cap(spark, medium_dir)
+    cap = approx.select("price_cap").distinct().collect()
+    assert len(cap) == 1 and cap[0][0] == pytest.approx(exact, rel=0.01)
+    raw = spark.read.parquet(f"{medium_dir}/dim_products.parquet")
+    assert raw.where(F.col("unit_price") == cap[0][0]).count() > 0
 
 
 def test_approx_buyers_within_five_percent(spark, small_dir):
@@ -35,19 +36,3 @@ def test_approx_buyers_within_five_percent(spark, small_dir):
     assert approx.keys() == exact.keys()
     for m, n in exact.items():
         assert approx[m] == pytest.approx(n, rel=0.05)
-
-
-def test_sketch_rank_error_is_bounded(spark):
-    import numpy as np
-
-    from starmart.operators.quantiles import approx_quantile_values
-
-    rng = np.random.default_rng(9)
-    vals = rng.lognormal(6, 2, 300_000).round(2)
-    df = spark.createDataFrame([(float(v),) for v in vals], "v double")
-    got = approx_quantile_values(df, "v", [0.25, 0.75, 0.99], exact_below=1000)
-    s = np.sort(vals)
-    n = len(s)
-    for p, v in zip([0.25, 0.75, 0.99], got):
-        rank = np.searchsorted(s, v)
-        assert abs(rank - p * (n - 1)) <= 0.001 * n

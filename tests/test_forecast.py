@@ -75,3 +75,18 @@ def test_series_per_group_equal_single_fits(spark):
         single = ops.forecast_table(view.where(f"g = '{g}'").drop("g"))
         for r in single.collect():
             assert both[(g, r.date, r.type)] == pytest.approx(r.predicted_revenue)
+
+
+def test_holdout_metrics_of_a_straight_line_are_perfect_and_ignore_held_out_months_in_the_fit(spark):
+    import datetime as dt
+
+    from starmart.operators.forecast import holdout_metrics
+
+    def rows(shift):
+        return [(dt.date(2022 + i // 12, i % 12 + 1, 1), i, 100.0 + 10 * i + (shift if i == 23 else 0)) for i in range(24)]
+
+    schema = "month date, month_index int, revenue double"
+    assert tuple(holdout_metrics(spark.createDataFrame(rows(0), schema)).first()) == pytest.approx((18, 6, 1.0, 0.0), abs=1e-9)
+    # Only the last month is 60 off, so the mean error of six months is 10.
+    assert holdout_metrics(spark.createDataFrame(rows(60), schema)).first()["mae"] == pytest.approx(10.0)
+    assert tuple(holdout_metrics(spark.createDataFrame(rows(0)[:6], schema)).first()) == (0, 6, None, None)

@@ -25,7 +25,7 @@ def test_view_broadcasts_only_fixed_size_dimensions(spark, small_dir):
 
     plan = analytical_view(raw.sales, raw.customers, raw.products, clean_region(raw.region), calendar(spark))
     logical = plan._jdf.queryExecution().optimizedPlan().toString()
-    assert logical.count("broadcast") >= 2
+    assert logical.count("broadcast") == 1
     assert view.count() > 0
 
 

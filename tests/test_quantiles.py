@@ -1,43 +1,39 @@
 import numpy as np
 import pytest
 
-from starmart.operators.quantiles import exact_quantile_values, exact_quantiles
+from starmart.operators.quantiles import approx_quantile_values, exact_quantile_values, exact_quantiles
 
 
-def test_interpolated_quantiles_skip_nulls(spark):
-    df = spark.createDataFrame([(1.0,), (2.0,), (3.0,), (10.0,), (None,)], "v double")
+def test_interpolated_quantiles_skip_nulls_and_nan(spark):
+    df = spark.createDataFrame([(1.0,), (2.0,), (3.0,), (10.0,), (None,), (float("nan"),)], "v double")
     assert exact_quantile_values(df, "v", [0.25, 0.5, 0.99]) == pytest.approx([1.75, 2.5, 9.79])
 
 
-def test_nan_counts_as_missing(spark):
-    df = spark.createDataFrame([(1.0,), (2.0,), (None,), (float("nan"),)], "v double")
-    assert exact_quantile_values(df, "v", [0.5]) == [1.5]
-
-
-@pytest.mark.parametrize("max_bracket", [10**6, 300])
-def test_matches_numpy_with_heavy_ties(spark, max_bracket):
-    rng = np.random.default_rng(7)
-    vals = np.concatenate([rng.lognormal(4, 2, 6000).round(2), np.full(4000, 42.0), rng.integers(-5, 5, 500).astype(float)])
-    df = spark.createDataFrame([(float(v),) for v in vals], "v double").repartition(5)
-    probs = [0.0, 0.01, 0.25, 0.5, 0.75, 0.99, 1.0]
-    got = exact_quantile_values(df, "v", probs) if max_bracket > 10**5 else [
-        r["value"] for r in sorted(exact_quantiles(df, "v", probs, max_bracket=max_bracket).collect(), key=lambda r: r["p"])
-    ]
-    assert got == pytest.approx(list(np.quantile(vals, probs)), rel=1e-12)
+def test_ranks_on_the_border_of_repeated_values(spark):
+    # Ten 1s and ten 2s: the median lies between the two, the quartiles inside them.
+    df = spark.createDataFrame([(float(v),) for v in [1] * 10 + [2] * 10], "v double").repartition(3)
+    assert exact_quantile_values(df, "v", [0.0, 0.25, 0.5, 0.75, 1.0]) == [1.0, 1.0, 1.5, 2.0, 2.0]
 
 
 def test_grouped_quantiles_match_per_group(spark):
     rng = np.random.default_rng(3)
-    rows = [(int(g), float(v)) for g, v in zip(rng.integers(0, 4, 3000), rng.normal(100, 30, 3000).round(1))]
-    df = spark.createDataFrame(rows, "g int, v double")
-    for max_bracket in (10**6, 100):
-        got = {(r["g"], r["p"]): r["value"] for r in exact_quantiles(df, "v", [0.5, 0.9], by=["g"], max_bracket=max_bracket).collect()}
-        for g in range(4):
-            vals = np.array([v for gg, v in rows if gg == g])
-            for p in (0.5, 0.9):
-                assert got[(g, p)] == pytest.approx(np.quantile(vals, p), rel=1e-12)
+    rows = [(int(g) if g else None, float(v)) for g, v in zip(rng.integers(0, 4, 3000), rng.integers(0, 12, 3000))]
+    df = spark.createDataFrame(rows, "g int, v double").repartition(5)
+    got = {(r["g"], r["p"]): r["value"] for r in exact_quantiles(df, "v", [0.01, 0.5, 0.9], by=["g"]).collect()}
+    assert len(got) == 12
+    for (g, p), value in got.items():
+        assert value == pytest.approx(np.quantile([v for gg, v in rows if gg == g], p), rel=1e-12)
 
 
 def test_empty_input_gives_none(spark):
     df = spark.createDataFrame([(None,)], "v double")
     assert exact_quantile_values(df, "v", [0.5]) == [None]
+    assert approx_quantile_values(df, "v", [0.5]) == [None]
+
+
+def test_sketch_gives_values_of_the_column_within_its_rank_bound(spark):
+    vals = np.random.default_rng(9).lognormal(6, 2, 100_000).round(2)
+    df = spark.createDataFrame([(float(v),) for v in vals], "v double")
+    s = np.sort(vals)
+    for p, v in zip([0.25, 0.75, 0.99], approx_quantile_values(df, "v", [0.25, 0.75, 0.99])):
+        assert v in vals and abs(np.searchsorted(s, v) - p * (len(s) - 1)) <= 0.001 * len(s)
