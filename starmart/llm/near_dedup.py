@@ -34,6 +34,8 @@ SKETCH_BITS = 512
 # Estimates this far below the threshold, about five standard errors, propose no link.
 SLACK = 0.18
 _BUCKET = 2048
+# Size of the bitmap that tells which texts to compare; a fuller one only lets more texts through.
+_ASKED_BITS = 24
 _random = np.random.default_rng(20)
 _FACTORS = _random.integers(0, 2**31, VALUES, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
 _MASKS = _random.integers(0, 2**32, VALUES, dtype=np.uint32)
@@ -216,7 +218,7 @@ def _confirmed(documents: DataFrame, first: DataFrame, proposed: DataFrame, perc
     ends = proposed.select(F.explode(F.array("a", "b")).alias("node")).distinct()
     # A bitmap of the documents in question keeps all other texts from being shuffled.
     ends = first.join(ends, "node").select("first")
-    asked = sketch.repeated_keys(ends, lambda b: np.repeat(mix(b.column("first").to_numpy().view(np.uint64)), 2), lambda b: b)
+    asked = sketch.repeated_keys(ends, lambda b: np.repeat(mix(b.column("first").to_numpy().view(np.uint64)), 2), lambda b: b, _ASKED_BITS)
 
     def texts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "body"):
