@@ -1,31 +1,23 @@
 """Column -> Column helpers, all built from Spark SQL expressions (no Python UDFs)."""
 
 from starmart.functions.dates import (
-    add_days,
-    add_months,
     date_from_key,
     date_key,
-    days_between,
     is_weekend,
     month_name,
-    month_start,
 )
 from starmart.functions.numeric import line_amount, money, money_sum, round_half_even
 from starmart.functions.randomness import uniform
 from starmart.functions.text import strip_text, title_case
 
 __all__ = [
-    "add_days",
-    "add_months",
     "date_from_key",
     "date_key",
-    "days_between",
     "is_weekend",
     "line_amount",
     "money",
     "money_sum",
     "month_name",
-    "month_start",
     "round_half_even",
     "strip_text",
     "title_case",

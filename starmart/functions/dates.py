@@ -20,11 +20,6 @@ def date_from_key(c: Column | str) -> Column:
     return F.try_to_date(_col(c).cast("string"), "yyyyMMdd")
 
 
-def month_start(c: Column | str) -> Column:
-    """First day of the date's month."""
-    return F.trunc(_col(c), "month")
-
-
 def month_name(c: Column | str) -> Column:
     """Full English month name."""
     return F.date_format(_col(c), "MMMM")
@@ -33,16 +28,3 @@ def month_name(c: Column | str) -> Column:
 def is_weekend(c: Column | str) -> Column:
     """True on Saturday and Sunday (``weekday`` numbers Monday 0)."""
     return F.weekday(_col(c)).isin(5, 6)
-
-
-def add_days(c: Column | str, days: int) -> Column:
-    return F.date_add(_col(c), days)
-
-
-def add_months(c: Column | str, months: int | Column) -> Column:
-    return F.add_months(_col(c), months)
-
-
-def days_between(end: Column | str, start: Column | str) -> Column:
-    """Whole days from ``start`` to ``end``."""
-    return F.datediff(_col(end), _col(start))

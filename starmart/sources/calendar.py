@@ -1,12 +1,9 @@
-"""Generated dimensions: the calendar and small literal tables."""
+"""The generated calendar dimension."""
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from starmart.functions.dates import date_key, is_weekend, month_name
 
@@ -30,8 +27,3 @@ def calendar_dimension(spark: SparkSession, start: str, end: str) -> DataFrame:
         F.year("date").alias("year"),
         is_weekend("date").alias("is_weekend"),
     )
-
-
-def literal_dimension(spark: SparkSession, rows: Iterable[tuple], schema: StructType) -> DataFrame:
-    """A small dimension from literal rows."""
-    return spark.createDataFrame(list(rows), schema)
