@@ -8,7 +8,7 @@ earlier ones.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.llm import decontamination, near_dedup, packing, substring_dedup, toxicity
@@ -18,27 +18,24 @@ from starmart.sources.tables import read_table
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Leave out documents that the toxicity models reject."""
-    scored = toxicity.score(docs, read_table(spark, folder, "labels"))
-    return scored.where("predicted = 0").select(*docs.columns)
+    return _unpacked(toxicity.score(_packed(docs), read_table(spark, folder, "labels")).where("predicted = 0"), docs)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Leave one document of each group of near duplicates."""
-    return near_dedup.find_near_duplicates(docs).where("kept").select(*docs.columns)
+    return _unpacked(near_dedup.find_near_duplicates(_packed(docs)).where("kept"), docs)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Cut passages that an earlier document has; documents without any stay as they are."""
-    marked = docs.select("*", F.col("text").alias("uncut"))
-    cut = substring_dedup.remove_repeats(marked)
-    text = F.when(F.col("n_removed") > 0, F.col("text")).otherwise(F.col("uncut"))
-    return _with_text(docs, cut, text)
+    """Cut passages that an earlier document has."""
+    found = substring_dedup.remove_repeats(_packed(docs).withColumn("whole", F.col("text")))
+    return _cut(found, docs, F.col("n_removed") > 0, F.col("text"), F.col("whole"))
 
 
 def cut_benchmark_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Cut passages of benchmark items."""
-    found = decontamination.find_leaks(docs, read_table(spark, folder, "benchmark"))
-    return _with_text(docs, found, F.when(F.col("n_hit") > 0, F.col("clean_text")).otherwise(F.col("text")))
+    found = decontamination.find_leaks(_packed(docs), read_table(spark, folder, "benchmark"))
+    return _cut(found, docs, F.col("n_hit") > 0, F.col("clean_text"), F.col("text"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -46,10 +43,26 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
     return packing.pack(docs)
 
 
-def _with_text(docs: DataFrame, changed: DataFrame, text) -> DataFrame:
-    """The documents' columns with a new text and its length; texts that became empty are left out."""
-    changed = changed.withColumn("text", text).where("text is null or trim(text) <> ''")
-    return changed.withColumn("n_chars", F.char_length("text").cast("long")).select(*docs.columns)
+def _packed(docs: DataFrame) -> DataFrame:
+    """Id, text, and all other columns as one, so that no operator's results clash with them."""
+    others = [F.col(f"`{c}`") for c in docs.columns if c not in ("doc_id", "text")]
+    return docs.select("doc_id", "text", F.struct(*others).alias("other"))
+
+
+def _unpacked(found: DataFrame, docs: DataFrame, **changed: Column) -> DataFrame:
+    """The documents' columns again, some of them changed."""
+    same = {c: F.col(c) if c in ("doc_id", "text") else F.col("other").getField(c) for c in docs.columns}
+    return found.select(*[changed.get(c, column).alias(c) for c, column in same.items()])
+
+
+def _cut(found: DataFrame, docs: DataFrame, is_cut: Column, rest: Column, whole: Column) -> DataFrame:
+    """Documents with what is left of cut texts, and its length.
+
+    Documents without a cut stay as they are; those of which a cut leaves nothing are left out.
+    """
+    text = F.when(is_cut, rest).otherwise(whole)
+    length = F.when(is_cut, F.char_length(rest).cast("long")).otherwise(F.col("other").getField("n_chars"))
+    return _unpacked(found.where(~is_cut | (F.trim(rest) != "")), docs, text=text, n_chars=length)
 
 
 STAGES = [
