@@ -14,8 +14,8 @@ SAMPLE = 8
 def suffix_array(text: np.ndarray) -> np.ndarray:
     """Suffix order of a text that ends with its only 0, by prefix doubling."""
     n = len(text)
-    wide = np.concatenate([text, np.zeros(2, np.int64)]).astype(np.int64)
-    key = wide[:n] << 42 | wide[1 : n + 1] << 21 | wide[2 : n + 2]
+    wide = np.append(text, 0).astype(np.int64)
+    key = wide[:n] << 32 | wide[1:]
     order = np.argsort(key)
     sorted_key = key[order]
     new = np.concatenate([[True], sorted_key[1:] != sorted_key[:-1]])
@@ -23,7 +23,7 @@ def suffix_array(text: np.ndarray) -> np.ndarray:
     start = np.maximum.accumulate(np.where(new, np.arange(n), 0))
     rank = np.empty(n, np.int64)
     rank[order] = start
-    known, open_ = 3, np.arange(n)
+    known, open_ = 2, np.arange(n)
     while True:
         alone = new & np.append(new[1:], True)
         open_, group = open_[~alone], start[~alone]

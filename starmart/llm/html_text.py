@@ -38,6 +38,10 @@ SKIPPED_NAMES = frozenset(
     " disqus footer masthead menu nav navbar navigation newsletter notice notices pagination popup promo promotion related"
     " replies respond share sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split()
 )
+# Whole class names and ids of page frames; their parts alone also name parts of articles.
+FRAME_NAMES = frozenset("header page-header site-header side-bar site-info copyright".split())
+# Elements that never hold an article: one that begins inside them shows that their end tag is missing.
+_NEVER_AROUND = frozenset(["header", "menu", "nav"])
 # Tags that never have an end tag, so they open nothing.
 VOID_TAGS = frozenset("area base br col embed hr img input link meta source track wbr".split())
 _NAME_PARTS = re.compile(r"[^a-z]+")
@@ -58,6 +62,8 @@ class _Lines(HTMLParser):
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.tags += 1
+        if tag in ARTICLES and self.skipping in _NEVER_AROUND:
+            self.skipping = ""
         if self.skipping:
             self.depth += tag == self.skipping
             return
@@ -66,7 +72,6 @@ class _Lines(HTMLParser):
         elif tag == "br" or tag in ("td", "th"):
             self.parts.append(" ")
         if tag not in VOID_TAGS and self._skipped(tag, attrs):
-            self.end_line()
             self.skipping, self.depth = tag, 1
         elif tag in CONTAINERS:
             self.opened.append((tag, len(self.kinds)))
@@ -80,8 +85,12 @@ class _Lines(HTMLParser):
         for name, value in attrs:
             if name == "hidden" or name == "role" and value in SKIPPED_ROLES:
                 return True
-            if name in ("class", "id") and value and not SKIPPED_NAMES.isdisjoint(_NAME_PARTS.split(value.lower())):
+            if name == "style" and value and "display:none" in value.replace(" ", "").lower():
                 return True
+            if name in ("class", "id") and value:
+                value = value.lower()
+                if not (SKIPPED_NAMES.isdisjoint(_NAME_PARTS.split(value)) and FRAME_NAMES.isdisjoint(value.split())):
+                    return True
         return False
 
     def handle_endtag(self, tag: str) -> None:

@@ -2,8 +2,9 @@
 
 A document longer than a sequence fills whole sequences of its own.  What is left of each document
 is packed in groups, from the longest piece to the shortest, each piece into the sequence that is
-cheapest so far and has room.  A group has just as many sequences as its tokens need; a piece that
-fits nowhere whole is cut, so at most one sequence's worth of padding is left for each group.
+cheapest so far and has room.  A group has just the room its tokens need: full sequences, and for
+what is over, shorter ones with a power of two of tokens each, which batch without padding.  A piece
+that fits nowhere whole is cut, so every sequence is filled.
 Groups form inside a task, so packing needs no shuffle and holds one group in memory.
 """
 
@@ -30,24 +31,30 @@ LINEAR_COST = 6 * 1024
 _PIECE = "start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
 
 
+def sequence_sizes(tokens: int, capacity: int) -> np.ndarray:
+    """Sizes of sequences that hold ``tokens`` exactly: full ones, then falling powers of two."""
+    full, rest = divmod(tokens, capacity)
+    return np.array([capacity] * full + [1 << bit for bit in reversed(range(rest.bit_length())) if rest >> bit & 1], np.int64)
+
+
 def assign(lengths: np.ndarray, capacity: int, linear: float = LINEAR_COST) -> list[tuple[int, int, int, int, int]]:
-    """Deal pieces (each up to ``capacity``) to as few sequences as their sum needs, at similar cost.
+    """Deal pieces (each up to ``capacity``) to sequences of their total size, at similar cost.
 
     Returns (piece, start in the piece, length, sequence, offset in the sequence).
     """
-    count = -(-int(lengths.sum()) // capacity)
-    room, cost = np.full(count, capacity), np.zeros(count)
+    size = sequence_sizes(int(lengths.sum()), capacity)
+    room, cost = size.copy(), np.zeros(len(size))
     placed = []
     for piece in np.argsort(-lengths, kind="stable"):
         start, left = 0, int(lengths[piece])
         while left:
             fits = room >= left
             at = int(np.where(fits, cost, np.inf).argmin() if fits.any() else room.argmax())
-            size = min(left, int(room[at]))
-            placed.append((int(piece), start, size, at, capacity - int(room[at])))
-            room[at] -= size
-            cost[at] += linear * size + size * size
-            start, left = start + size, left - size
+            taken = min(left, int(room[at]))
+            placed.append((int(piece), start, taken, at, int(size[at] - room[at])))
+            room[at] -= taken
+            cost[at] += linear * taken + taken * taken
+            start, left = start + taken, left - taken
     return placed
 
 
@@ -59,7 +66,8 @@ def pack(
 
     Returns a row per piece: the document's id, ``start`` (its ids before the piece), ``length``,
     ``ids`` (little-endian unsigned 32-bit), ``doc_tokens``, ``sequence_id`` and ``offset`` in the
-    sequence.  Every id lies in exactly one piece, and a sequence's pieces leave no gap.  Each row
+    sequence.  Every id lies in exactly one piece, and a sequence's pieces leave no gap.  A sequence
+    is full or holds a power of two of ids.  Each row
     is a document of its own, also if ids repeat or are null; a null text is an empty one.
     """
     narrow = documents.select(F.col(id_column), F.col(text_column).cast("string").alias("body")).toDF("id", "body")

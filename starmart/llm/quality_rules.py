@@ -168,5 +168,5 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     counted = checkpoint(measure(documents).drop("text"))
     cutoffs = choose_cutoffs(counted.join(good, "doc_id", "left_semi").where(~base_failed()), "lang")
     return counted.select(
-        "doc_id", *COUNTS, base_failed().alias("base_failed"), verdict(cutoffs, F.col("lang")).alias("kept")
+        "doc_id", *COUNTS[:-1], base_failed().alias("base_failed"), verdict(cutoffs, F.col("lang")).alias("kept"), COUNTS[-1]
     )

@@ -134,7 +134,8 @@ def test_packing_keeps_every_id_once(documents, rows):
     assert all(ids in single for ids in whole if whole[ids])
     assert pieces.length.sum() == sum(len(ids) // 4 * n for ids, n in expected.items())
     for _, sequence in pieces.sort_values("offset").groupby("sequence_id"):
-        assert list(sequence.offset) == [0, *sequence.length.cumsum()[:-1]] and sequence.length.sum() <= 64
+        # Full sequences and powers of two need no padding.
+        assert list(sequence.offset) == [0, *sequence.length.cumsum()[:-1]] and sequence.length.sum() in (1, 2, 4, 8, 16, 32, 64)
 
 
 def test_token_counts_follow_any_edits():
@@ -161,6 +162,11 @@ def test_page_text():
     assert html_text.main_text(html) == (
         "Head & line\nA first paragraph of some length goes on here.\nBe.\nAnother paragraph, also of some length."
     )
+    # A menu without an end tag, a script inside a line, and a page without an article element.
+    odd = "<nav><li>Menu<main><p>One <script>'</p>'</script>two, a line of text.</p><p style='display: none'>Hidden</p></main>"
+    assert html_text.main_text(odd) == "One two, a line of text."
+    plain = "<div id=header>Site</div><div><h1>Head</h1><p>A paragraph of some length.</p></div><div class='side-bar'>Links</div>"
+    assert html_text.main_text(plain) == "Head\nA paragraph of some length."
     assert html_text.main_text("<p>") == "" and html_text.main_text("only text") == "only text"
 
 
