@@ -74,12 +74,7 @@ def remove_repeats(
             doc, version = (batch.column(c).to_numpy()[text] for c in ("doc", "version"))
             start = at - text_bytes(batch.column("body"))[1][text]
             # Equal stretches of one batch travel once, for the earliest; the others are removed.
-            print_ = hash_ranges(data, at, at + count + length - 1)
-            order = np.lexsort((start, doc, print_))
-            new = np.concatenate([[True], print_[order][1:] != print_[order][:-1]])[: len(order)]
-            first = np.empty(len(order), np.int64)
-            first[order] = order[np.maximum.accumulate(np.where(new, np.arange(len(order)), 0))]
-            later = (doc != doc[first]) | (start != start[first])
+            later = _copies(data, at, at + count + length - 1, doc, start)
             whole = data.tobytes()
             texts = [None if gone else whole[a:b] for gone, a, b in zip(later, at, at + count + length - 1)]
             yield pa.RecordBatch.from_pydict({
@@ -126,20 +121,33 @@ def _blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
         yield pa.Table.from_batches(held)
 
 
+def _copies(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, doc: np.ndarray, place: np.ndarray) -> np.ndarray:
+    """Which byte ranges equal, as a whole, one of a smaller document or place."""
+    print_ = hash_ranges(data, starts, ends)
+    order = np.lexsort((place, doc, print_))
+    new = np.concatenate([[True], print_[order][1:] != print_[order][:-1]])[: len(order)]
+    first = np.empty(len(order), np.int64)
+    first[order] = order[np.maximum.accumulate(np.where(new, np.arange(len(order)), 0))]
+    return (doc != doc[first]) | (place != place[first])
+
+
 def _later_strings(block: pa.Table, length: int) -> pa.RecordBatch:
     """The spans of a block covered by strings that also start earlier."""
     block = block.sort_by([("doc", "ascending"), ("start", "ascending")]).combine_chunks()
     doc, version, start, count = (block[c].to_numpy() for c in ("doc", "version", "start", "strings"))
     stretch = block["stretch"].combine_chunks()
-    known = stretch.is_null().to_numpy(zero_copy_only=False)
     data, offsets = text_bytes(stretch)
+    # Copies of whole stretches are removed without sorting, as those found before the shuffle are.
+    known = stretch.is_null().to_numpy(zero_copy_only=False) | _copies(data, offsets[:-1], offsets[1:], doc, start)
+    whole = [doc[known], version[known], start[known], start[known] + count[known]]
     # Equal strings have the same anchor, so a stretch alone with its anchor holds no repeat.
-    _, number, rows = np.unique(block["anchor"].to_numpy(), return_inverse=True, return_counts=True)
-    sent = np.flatnonzero(~known & (rows[number] > 1))
+    anchors, number = np.unique(block["anchor"].to_numpy(), return_inverse=True)
+    sent = ~known & (np.bincount(number[~known], minlength=len(anchors))[number] > 1)
+    doc, version, start, count = (x[sent] for x in (doc, version, start, count))
+    data, offsets = text_bytes(stretch.filter(pa.array(sent)))
     # Stretches lie in the order of their documents, so a smaller position means an earlier string.
-    size = count[sent]
-    skip = np.cumsum(size) - size
-    at = np.arange(size.sum()) + np.repeat(offsets[sent] - skip, size)
+    skip = np.cumsum(count) - count
+    at = np.arange(count.sum()) + np.repeat(offsets[:-1] - skip, count)
     text = padded(data[:-8], length)
     order = sort_suffixes(text, at, length)
     class_start = np.flatnonzero(~same_prefix(text, order, length))
@@ -159,10 +167,10 @@ def _later_strings(block: pa.Table, length: int) -> pa.RecordBatch:
     row = row[heads]
     begin = start[row] + later[heads] - offsets[row]
     return pa.RecordBatch.from_pydict({
-        "doc": np.concatenate([doc[row], doc[known]]),
-        "version": np.concatenate([version[row], version[known]]),
-        "start": np.concatenate([begin, start[known]]),
-        "stop": np.concatenate([begin + runs, start[known] + count[known]]) + length - 1,
+        "doc": np.concatenate([doc[row], whole[0]]),
+        "version": np.concatenate([version[row], whole[1]]),
+        "start": np.concatenate([begin, whole[2]]),
+        "stop": np.concatenate([begin + runs, whole[3]]) + length - 1,
     })
 
 
