@@ -3,10 +3,11 @@
 Documents are compared as sets of five-word shingles.  Equal sets become one node first.  MinHash
 values, cut into bands, bring similar nodes into common buckets.  Each node also carries an odd
 sketch: its MinHash values folded into a bitmap that holds parities, so the number of ones in two
-sketches' XOR tells their similarity, most precisely where it is high.  A bucket proposes only the
-links of a spanning tree of highest estimated similarity, not all its pairs; as every component
-under a threshold is held together by such a tree, none falls apart.  Proposed links are confirmed
-on the full shingle sets.
+sketches' XOR tells their similarity, most precisely where it is high.  A bucket first proposes only the links of a spanning tree of
+highest estimated similarity, not all its pairs, and proposed links are confirmed on the full shingle
+sets.  As an estimate may prefer a partner that is refuted, all pairs whose ends are still in
+different components are compared next, the likelier ones first.  Most of them need no texts: a
+bitmap of each whole set's parities gives a lower bound of what two sets differ in.
 """
 
 from __future__ import annotations
@@ -33,7 +34,8 @@ VALUES = BANDS * BAND_VALUES
 SKETCH_BITS = 512
 # Estimates this far below the threshold, about five standard errors, propose no link.
 SLACK = 0.18
-_BUCKET = 2048
+# Parities of a whole shingle set.
+PARITY_BITS = 1024
 # Size of the bitmap that tells which texts to compare; a fuller one only lets more texts through.
 _ASKED_BITS = 24
 _random = np.random.default_rng(20)
@@ -87,6 +89,16 @@ def signatures(hashes: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.n
     return bands.view(np.int64), np.packbits(odd.astype(bool)).reshape(len(counts), -1)
 
 
+def parities(hashes: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """A bitmap of each set: whether an odd number of its shingles falls into a cell.
+
+    Two sets differ in at least as many shingles as their bitmaps differ in bits.
+    """
+    cells = (hashes % np.uint64(PARITY_BITS)).astype(np.int64) + np.repeat(np.arange(len(counts)), counts) * PARITY_BITS
+    odd = np.bincount(cells, minlength=len(counts) * PARITY_BITS) & 1
+    return np.packbits(odd.astype(bool)).reshape(len(counts), -1)
+
+
 def estimate(ones: np.ndarray) -> np.ndarray:
     """Similarity of two sets from the number of ones in their sketches' XOR."""
     return 1 + SKETCH_BITS / (4 * VALUES) * np.log(np.maximum(1 - 2 * ones / SKETCH_BITS, 1e-9))
@@ -112,31 +124,45 @@ def find_near_duplicates(
             if len(filled):
                 node = node[filled]
                 bands, odd = signatures(hashes, counts[filled])
+                whole = parities(hashes, counts[filled])
                 # Equal sets of a batch need one signature.
                 again = np.ones(len(filled), bool)
                 again[np.unique(node, return_index=True)[1]] = False
                 lists = pa.array([None if skip else x for skip, x in zip(again, bands)], pa.list_(pa.int64()))
-                bits = pa.array([None if skip else x.tobytes() for skip, x in zip(again, odd)], pa.binary())
+                bits = [pa.array([None if skip else x.tobytes() for skip, x in zip(again, b)], pa.binary()) for b in (odd, whole)]
                 doc = batch.column("doc").to_numpy()[filled]
-                yield pa.RecordBatch.from_arrays([pa.array(doc), pa.array(node), lists, bits], ["doc", "node", "bands", "odd"])
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(doc), pa.array(node), lists, *bits, pa.array(counts[filled])],
+                    ["doc", "node", "bands", "odd", "whole", "size"],
+                )
 
-    every = checkpoint(narrow.mapInArrow(sign, "doc long, node long, bands array<bigint>, odd binary"))
+    signs = "doc long, node long, bands array<bigint>, odd binary, whole binary, size long"
+    every = checkpoint(narrow.mapInArrow(sign, signs))
     first = every.groupBy("node").agg(F.min("doc").alias("first"))
     signed = every.where("bands is not null").groupBy("node")
-    signed = checkpoint(signed.agg(F.first("bands").alias("bands"), F.first("odd").alias("odd")))
+    signed = checkpoint(signed.agg(*[F.first(c).alias(c) for c in ("bands", "odd", "whole", "size")]))
     members = signed.select("node", F.explode("bands").alias("bucket"))
-    shared = members.groupBy("bucket").agg(F.count(F.lit(1)).alias("size")).where("size > 1").select("bucket")
-    members = members.join(shared, "bucket").join(signed.select("node", "odd"), "node")
+    shared = members.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
+    members = checkpoint(members.join(shared, "bucket"))
     lowest = percent / 100 - SLACK
 
     def propose(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in whole_groups(batches, "bucket"):
+        for block in whole_groups(batches, "block"):
             yield pa.RecordBatch.from_arrays([pa.array(x) for x in _trees(block, lowest)], ["a", "b"])
 
-    proposed = members.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(propose, "a long, b long")
-    proposed = checkpoint(proposed.distinct())
-    links = _confirmed(narrow, first, proposed, percent)
-    roots = connected_components(links)
+    alone = members.select("node", F.col("bucket").alias("block")).join(signed.select("node", "odd"), "node")
+    alone = alone.repartition("block").sortWithinPartitions("block")
+    tested = checkpoint(alone.mapInArrow(propose, "a long, b long").distinct())
+    # Every text with a possible partner is in a tree.
+    ends = tested.select(F.explode(F.array("a", "b")).alias("node"))
+    texts = _texts(narrow, first, ends.distinct())
+    roots = checkpoint(connected_components(_confirmed(texts, tested, percent)))
+    for least in (percent / 100, lowest):
+        proposed = checkpoint(_apart(members, signed, roots, least, percent).join(tested, ["a", "b"], "left_anti"))
+        links = checkpoint(_confirmed(texts, proposed, percent))
+        tested = tested.union(proposed)
+        if not links.isEmpty():
+            roots = checkpoint(connected_components(roots.toDF("a", "b").union(links)))
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "body"):
@@ -172,32 +198,40 @@ def whole_groups(batches: Iterable[pa.RecordBatch], key: str, rows: int = 1 << 1
 
 
 def _trees(block: pa.RecordBatch, lowest: float) -> tuple[np.ndarray, np.ndarray]:
-    """Links of the buckets' spanning trees that may reach the threshold."""
-    keys, node = block.column("bucket").to_numpy(), block.column("node").to_numpy()
-    odd = np.frombuffer(b"".join(block.column("odd").to_pylist()), np.uint64).reshape(len(node), -1)
-    most = int(np.flatnonzero(estimate(np.arange(SKETCH_BITS // 2)) >= lowest)[-1])
-    starts = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
-    sizes = np.diff(np.append(starts, len(keys)))
+    """Links of the blocks' spanning trees that may reach the threshold."""
+    node, odd, most = block.column("node").to_numpy(), _bits(block, "odd"), _most(lowest)
+    starts, sizes = _runs(block.column("block").to_numpy())
     pair = starts[sizes == 2]
     near = np.bitwise_count(odd[pair] ^ odd[pair + 1]).sum(axis=1) <= most
     left, right = [pair[near]], [pair[near] + 1]
     for start, size in zip(starts[sizes > 2], sizes[sizes > 2]):
-        # A very large bucket is taken in parts; each begins with a member of every tree so far.
-        heads = np.zeros(0, np.int64)
-        for part in range(start, start + size, _BUCKET):
-            at = np.concatenate([heads, np.arange(part, min(part + _BUCKET, start + size))])
-            a, b, heads = _tree(odd, at, most)
-            left.append(a)
-            right.append(b)
+        a, b = _tree(odd, np.arange(start, start + size), most)
+        left.append(a)
+        right.append(b)
     left, right = node[np.concatenate(left)], node[np.concatenate(right)]
     return np.minimum(left, right), np.maximum(left, right)
 
 
-def _tree(odd: np.ndarray, at: np.ndarray, most: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _bits(block: pa.RecordBatch, column: str) -> np.ndarray:
+    return np.frombuffer(b"".join(block.column(column).to_pylist()), np.uint64).reshape(block.num_rows, -1)
+
+
+def _most(lowest: float) -> int:
+    """In how many bits two odd sketches differ at most if the estimate is ``lowest`` or more."""
+    return int(np.flatnonzero(estimate(np.arange(SKETCH_BITS // 2)) >= lowest)[-1])
+
+
+def _runs(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Starts and lengths of runs of equal keys."""
+    starts = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
+    return starts, np.diff(np.append(starts, len(keys)))
+
+
+def _tree(odd: np.ndarray, at: np.ndarray, most: int) -> tuple[np.ndarray, np.ndarray]:
     """Prim's spanning tree by the fewest differing bits, without links of more than ``most``."""
     distance, parent = np.full(len(at), SKETCH_BITS, np.int64), np.zeros(len(at), np.int64)
     open_ = np.ones(len(at), bool)
-    left, right, heads = [], [], [0]
+    left, right = [], []
     new = 0
     for _ in range(len(at) - 1):
         open_[new] = False
@@ -208,16 +242,48 @@ def _tree(odd: np.ndarray, at: np.ndarray, most: int) -> tuple[np.ndarray, np.nd
         if distance[new] <= most:
             left.append(parent[new])
             right.append(new)
-        else:
-            heads.append(new)
-    return at[np.array(left, np.int64)], at[np.array(right, np.int64)], at[np.array(heads)]
+    return at[np.array(left, np.int64)], at[np.array(right, np.int64)]
 
 
-def _confirmed(documents: DataFrame, first: DataFrame, proposed: DataFrame, percent: int) -> DataFrame:
-    """The proposed links whose full shingle sets are similar enough."""
-    ends = proposed.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+def _apart(members: DataFrame, signed: DataFrame, roots: DataFrame, lowest: float, percent: int) -> DataFrame:
+    """All pairs of a bucket in different components whose estimate is ``lowest`` or more.
+
+    Pairs whose whole sets surely differ too much are left out.
+    """
+    nodes = signed.select("node", "odd", "whole", "size").join(roots, "node", "left")
+    nodes = nodes.withColumn("root", F.coalesce("root", "node"))
+    rooted = members.join(nodes.select("node", "root"), "node")
+    split = rooted.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low <> high")
+    blocks = members.join(split.select("bucket"), "bucket").select("node", F.col("bucket").alias("block"))
+    most = _most(lowest)
+
+    def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in whole_groups(batches, "block"):
+            node, root, size = (block.column(c).to_numpy() for c in ("node", "root", "size"))
+            odd, whole = _bits(block, "odd"), _bits(block, "whole")
+            starts, sizes = _runs(block.column("block").to_numpy())
+            ends = np.repeat(starts + sizes, sizes)
+            # Every row meets the next one of its block, then the next but one, and so on.
+            left, step = np.arange(len(node)), 0
+            while len(left):
+                step += 1
+                left = left[left + step < ends[left]]
+                a = left[root[left] != root[left + step]]
+                a = a[np.bitwise_count(odd[a] ^ odd[a + step]).sum(axis=1) <= most]
+                differ = np.bitwise_count(whole[a] ^ whole[a + step]).sum(axis=1, dtype=np.int64)
+                a = a[differ * (100 + percent) <= (size[a] + size[a + step]) * (100 - percent)]
+                if len(a):
+                    found = np.minimum(node[a], node[a + step]), np.maximum(node[a], node[a + step])
+                    yield pa.RecordBatch.from_arrays([pa.array(x) for x in found], ["a", "b"])
+
+    blocks = blocks.join(nodes, "node").repartition("block").sortWithinPartitions("block")
+    return blocks.mapInArrow(compare, "a long, b long").distinct()
+
+
+def _texts(documents: DataFrame, first: DataFrame, nodes: DataFrame) -> DataFrame:
+    """One text of each of ``nodes`` (and maybe of others)."""
     # A bitmap of the documents in question keeps all other texts from being shuffled.
-    ends = first.join(ends, "node").select("first")
+    ends = first.join(nodes, "node").select("first")
     asked = sketch.repeated_keys(ends, lambda b: np.repeat(mix(b.column("first").to_numpy().view(np.uint64)), 2), lambda b: b, _ASKED_BITS)
 
     def texts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -226,7 +292,11 @@ def _confirmed(documents: DataFrame, first: DataFrame, proposed: DataFrame, perc
             yield pa.RecordBatch.from_arrays([pa.array(nodes_of(body)[3]), body], ["node", "body"])
 
     found = documents.mapInArrow(texts, "node long, body string").groupBy("node").agg(F.first("body").alias("body"))
-    found = checkpoint(found)
+    return checkpoint(found)
+
+
+def _confirmed(texts: DataFrame, proposed: DataFrame, percent: int) -> DataFrame:
+    """The proposed links whose full shingle sets are similar enough."""
 
     def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text_a", 1 << 22):
@@ -236,7 +306,7 @@ def _confirmed(documents: DataFrame, first: DataFrame, proposed: DataFrame, perc
             both = np.bincount(row[np.isin(first, second)], minlength=batch.num_rows)
             yield batch.select(["a", "b"]).filter(pa.array(100 * both >= percent * (sizes - both)))
 
-    pairs = proposed.join(found.toDF("a", "text_a"), "a").join(found.toDF("b", "text_b"), "b")
+    pairs = proposed.join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b")
     return pairs.select("a", "b", "text_a", "text_b").mapInArrow(compare, "a long, b long")
 
 

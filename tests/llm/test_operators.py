@@ -94,6 +94,27 @@ def test_near_duplicates(documents, rows):
     assert all(r.kept == (r.component_id == (2**63 - 1 if r.doc_id is None else r.doc_id)) for r in got)
 
 
+def edges_of_a_group() -> list[tuple[int, str]]:
+    """200 variants of one text, and 10 texts that are similar enough to just one variant each."""
+    draw = random.Random(8)
+    places = range(2, 402, 8)
+
+    def edited(at):
+        # Each edit breaks five shingles of 400.
+        return " ".join(f"x{draw.random()}" if i in at else f"w{i}" for i in range(404))
+
+    texts = [edited(draw.sample(places, 3)) for _ in range(190)]
+    for _ in range(10):
+        at = draw.sample(places, 11)
+        texts += [edited(at[:2]), edited(at)]
+    return list(enumerate(texts))
+
+
+def test_members_at_the_edge_of_a_group(spark):
+    got = near_dedup.find_near_duplicates(spark.createDataFrame(edges_of_a_group(), "doc_id long, text string"))
+    assert {r.component_id for r in got.collect()} == {0}
+
+
 @pytest.mark.parametrize("block_bytes", [1 << 24, 200])
 def test_benchmark_phrases(spark, documents, rows, block_bytes):
     items = [(1, rows[0][1]), (2, rows[52][1]), (10, "x"), (11, "One Two"), (12, "..."), (13, None), (None, rows[20][1])]
