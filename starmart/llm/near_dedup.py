@@ -8,6 +8,9 @@ highest estimated similarity, not all its pairs, and proposed links are confirme
 sets.  As an estimate may prefer a partner that is refuted, all pairs whose ends are still in
 different components are compared next, the likelier ones first.  Most of them need no texts: a
 bitmap of each whole set's parities gives a lower bound of what two sets differ in.
+
+A large bucket is compared as blocks of bounded size: at first each part of it alone, dealt
+differently in every band, and then every part with every other.
 """
 
 from __future__ import annotations
@@ -36,6 +39,8 @@ SKETCH_BITS = 512
 SLACK = 0.18
 # Parities of a whole shingle set.
 PARITY_BITS = 1024
+# A bucket of more texts is compared in parts of about this many.
+PART_ROWS = 2048
 # Size of the bitmap that tells which texts to compare; a fuller one only lets more texts through.
 _ASKED_BITS = 24
 _random = np.random.default_rng(20)
@@ -105,7 +110,8 @@ def estimate(ones: np.ndarray) -> np.ndarray:
 
 
 def find_near_duplicates(
-    documents: DataFrame, id_column: str = "doc_id", text_column: str = "text", percent: int = PERCENT
+    documents: DataFrame, id_column: str = "doc_id", text_column: str = "text", percent: int = PERCENT,
+    part_rows: int = PART_ROWS,
 ) -> DataFrame:
     """Add each document's ``n_shingles``, ``component_id`` and whether it is ``kept``.
 
@@ -142,19 +148,21 @@ def find_near_duplicates(
     signed = every.where("bands is not null").groupBy("node")
     signed = checkpoint(signed.agg(*[F.first(c).alias(c) for c in ("bands", "odd", "whole", "size")]))
     members = signed.select("node", F.explode("bands").alias("bucket"))
-    shared = members.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
-    members = checkpoint(members.join(shared, "bucket"))
+    parts = F.ceil(F.count(F.lit(1)) / part_rows).cast("int").alias("parts")
+    shared = members.groupBy("bucket").agg(F.count(F.lit(1)).alias("n"), parts).where("n > 1").drop("n")
+    members = members.join(shared, "bucket").withColumn("part", F.pmod(F.xxhash64("bucket", "node"), "parts"))
+    members = checkpoint(members)
     lowest = percent / 100 - SLACK
 
     def propose(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in whole_groups(batches, "block"):
             yield pa.RecordBatch.from_arrays([pa.array(x) for x in _trees(block, lowest)], ["a", "b"])
 
-    alone = members.select("node", F.col("bucket").alias("block")).join(signed.select("node", "odd"), "node")
+    alone = members.select("node", F.xxhash64("bucket", "part").alias("block")).join(signed.select("node", "odd"), "node")
     alone = alone.repartition("block").sortWithinPartitions("block")
     tested = checkpoint(alone.mapInArrow(propose, "a long, b long").distinct())
-    # Every text with a possible partner is in a tree.
-    ends = tested.select(F.explode(F.array("a", "b")).alias("node"))
+    # Of a bucket in one part, every text with a possible partner is in a tree.
+    ends = tested.select(F.explode(F.array("a", "b")).alias("node")).union(members.where("parts > 1").select("node"))
     texts = _texts(narrow, first, ends.distinct())
     roots = checkpoint(connected_components(_confirmed(texts, tested, percent)))
     for least in (percent / 100, lowest):
@@ -254,12 +262,17 @@ def _apart(members: DataFrame, signed: DataFrame, roots: DataFrame, lowest: floa
     nodes = nodes.withColumn("root", F.coalesce("root", "node"))
     rooted = members.join(nodes.select("node", "root"), "node")
     split = rooted.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low <> high")
-    blocks = members.join(split.select("bucket"), "bucket").select("node", F.col("bucket").alias("block"))
+    # Part i meets part j in the block (i, j); side 0 is a part that meets itself.
+    blocks = members.join(split.select("bucket"), "bucket").withColumn("other", F.explode(F.expr("sequence(0, parts - 1)")))
+    blocks = blocks.select(
+        "node", F.xxhash64("bucket", F.least("part", "other"), F.greatest("part", "other")).alias("block"),
+        F.signum(F.col("part") - F.col("other")).cast("int").alias("side"),
+    )
     most = _most(lowest)
 
     def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in whole_groups(batches, "block"):
-            node, root, size = (block.column(c).to_numpy() for c in ("node", "root", "size"))
+            node, root, size, side = (block.column(c).to_numpy() for c in ("node", "root", "size", "side"))
             odd, whole = _bits(block, "odd"), _bits(block, "whole")
             starts, sizes = _runs(block.column("block").to_numpy())
             ends = np.repeat(starts + sizes, sizes)
@@ -268,7 +281,7 @@ def _apart(members: DataFrame, signed: DataFrame, roots: DataFrame, lowest: floa
             while len(left):
                 step += 1
                 left = left[left + step < ends[left]]
-                a = left[root[left] != root[left + step]]
+                a = left[(root[left] != root[left + step]) & ((side[left] == 0) | (side[left] != side[left + step]))]
                 a = a[np.bitwise_count(odd[a] ^ odd[a + step]).sum(axis=1) <= most]
                 differ = np.bitwise_count(whole[a] ^ whole[a + step]).sum(axis=1, dtype=np.int64)
                 a = a[differ * (100 + percent) <= (size[a] + size[a + step]) * (100 - percent)]

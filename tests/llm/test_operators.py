@@ -75,7 +75,8 @@ def test_byte_strings(documents, rows):
     assert Counter((r.doc_id, bytes(r.kept), r.n_bytes, r.n_removed, r.n_spans) for r in got) == Counter(expected)
 
 
-def test_near_duplicates(documents, rows):
+@pytest.mark.parametrize("part_rows", [near_dedup.PART_ROWS, 3])
+def test_near_duplicates(documents, rows, part_rows):
     lower = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
     sets = []
     for doc, text, *_ in rows:
@@ -89,7 +90,7 @@ def test_near_duplicates(documents, rows):
     ids = [2**63 - 1 if r[0] is None else r[0] for r in rows]
     smallest = [min(i for i, r in zip(ids, root) if r == mine) for mine in root]
     expected = Counter((r[0], len(s), c) for r, s, c in zip(rows, sets, smallest))
-    got = near_dedup.find_near_duplicates(documents).collect()
+    got = near_dedup.find_near_duplicates(documents, part_rows=part_rows).collect()
     assert Counter((r.doc_id, r.n_shingles, r.component_id) for r in got) == expected
     assert all(r.kept == (r.component_id == (2**63 - 1 if r.doc_id is None else r.doc_id)) for r in got)
 
@@ -110,8 +111,9 @@ def edges_of_a_group() -> list[tuple[int, str]]:
     return list(enumerate(texts))
 
 
-def test_members_at_the_edge_of_a_group(spark):
-    got = near_dedup.find_near_duplicates(spark.createDataFrame(edges_of_a_group(), "doc_id long, text string"))
+@pytest.mark.parametrize("part_rows", [near_dedup.PART_ROWS, 16])
+def test_members_at_the_edge_of_a_group(spark, part_rows):
+    got = near_dedup.find_near_duplicates(spark.createDataFrame(edges_of_a_group(), "doc_id long, text string"), part_rows=part_rows)
     assert {r.component_id for r in got.collect()} == {0}
 
 
