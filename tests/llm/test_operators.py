@@ -232,6 +232,19 @@ def test_toxicity_on_held_out_rows(spark):
     assert np.mean([r.predicted == (r.doc_id % 3 == 0) for r in held]) > 0.97 and all(0 <= r.score <= 1 for r in scored)
 
 
+def test_a_large_vocabulary_keeps_its_neutral_words(spark):
+    # Made up for the test: "zorg..." stands for abusive words, among which "zorgan" is an ordinary one.
+    # Some 800,000 other words speak for one class or the other; "zorgan" is as common in both.
+    toxic = lambda doc: doc // 2 % 2 if doc < 1800 else int(doc >= 3000)
+    rows = [(doc, " ".join(f"{doc // 2 * 2000 + i:x}q" for i in range(2000)) + f" zorg{doc}" * toxic(doc)) for doc in range(1800)]
+    rows += [(doc, "zorgan") for doc in [*range(1800, 2500), *range(3000, 3600)]] + [(2500, "")]
+    labels = [(doc, toxic(doc)) for doc, _ in rows if not 2400 <= doc <= 2500]
+    scored = toxicity.score(spark.createDataFrame(rows, "doc_id long, text string"), spark.createDataFrame(labels, "doc_id long, toxic int"))
+    scores = {r.doc_id: r.score for r in scored.where("held_out or doc_id = 2500").drop("text").collect()}
+    none = scores.pop(2500)
+    assert {s for doc, s in scores.items() if 2400 <= doc < 2500} == {none}
+
+
 def test_empty_tables(spark):
     empty = spark.createDataFrame([], "doc_id long, text string")
     assert not substring_dedup.remove_repeats(empty, sketch_bits=20).collect()
