@@ -90,13 +90,16 @@ def join_similar(
     signed = narrow.mapInArrow(sign, "doc long, node long, size long, rare array<bigint>, whole binary").groupBy("node")
     nodes = checkpoint(signed.agg(F.min("doc").alias("first"), *[F.first(c).alias(c) for c in ("size", "rare", "whole")]))
     members = _buckets(nodes, percent, part_rows, boundary)
-    ends = nodes.join(members.select("node").distinct(), "node", "left_semi")
-    texts = _texts(narrow, ends, gram_words)
+
+    def links_of(proposed: DataFrame) -> DataFrame:
+        """The proposed pairs that are similar enough; only their texts are shuffled."""
+        ends = proposed.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+        return _confirmed(_texts(narrow, nodes.join(ends, "node"), gram_words), proposed, gram_words, percent)
 
     near = checkpoint(_central(members, nodes, percent).distinct())
-    roots = checkpoint(connected_components(_confirmed(texts, near, gram_words, percent)))
-    apart = _apart(members, nodes, roots, percent, part_rows).distinct().join(near, ["a", "b"], "left_anti")
-    links = checkpoint(_confirmed(texts, apart, gram_words, percent))
+    roots = checkpoint(connected_components(links_of(near)))
+    apart = checkpoint(_apart(members, nodes, roots, percent, part_rows).distinct().join(near, ["a", "b"], "left_anti"))
+    links = checkpoint(links_of(apart))
     if not links.isEmpty():
         roots = checkpoint(connected_components(roots.toDF("a", "b").union(links)))
 
