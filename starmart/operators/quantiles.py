@@ -76,6 +76,13 @@ def exact_quantile_values(df: DataFrame, value: str | Column, probs: Sequence[fl
 def approx_quantile_values(
     df: DataFrame, value: str | Column, probs: Sequence[float], accuracy: int = ACCURACY
 ) -> list[float | None]:
-    """Whole-table quantiles from a mergeable sketch: values of the column, with a rank error of about n / accuracy."""
-    found = _values(df, value, ()).agg(F.percentile_approx("_v", [float(p) for p in probs], accuracy)).first()[0]
-    return found or [None] * len(probs)
+    """Whole-table quantiles from a mergeable sketch: values of the column, with a rank error of about n / accuracy.
+
+    In the ascending order of n values (0 to n - 1), the one nearest to p x (n - 1) is meant.
+    """
+    values = _values(df, value, ())
+    n = values.count()
+    if not n:
+        return [None] * len(probs)
+    # The sketch returns the first value with at least a share of p at or below it.
+    return values.agg(F.percentile_approx("_v", [(round(p * (n - 1)) + 0.5) / n for p in probs], accuracy)).first()[0]

@@ -133,9 +133,10 @@ def explore_reports(view: DataFrame, top_n: int = 10) -> DataFrame:
     top = (
         view.where(F.col("product_id").isNotNull())
         .groupBy(F.col("product_id").alias("label"))
-        .agg(F.bround(F.coalesce(revenue, nothing), 2).cast("double").alias("value"))
-        .orderBy(F.desc("value"), "label")
+        .agg(F.coalesce(revenue, nothing).alias("_rev"))
+        .orderBy(F.desc("_rev"), "label")
         .limit(top_n)
+        .withColumn("value", F.bround("_rev", 2).cast("double"))
         .withColumn("report", F.lit("top_products"))
         .withColumn("position", F.row_number().over(Window.orderBy(F.desc("value"), "label")).cast("int"))
     )

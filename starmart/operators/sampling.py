@@ -9,6 +9,7 @@ samples or synthetic attributes repeatably.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -177,3 +178,23 @@ def shuffle_rows(df: DataFrame, keys: Sequence[str], seed: int, out: str = "posi
     offset = F.element_at(F.array(*[F.lit(o).cast("bigint") for o in offsets]), F.col("_pid") + 1)
     local = F.col("_mid") - F.shiftleft(F.col("_pid").cast("bigint"), 33)
     return ordered.withColumn(out, offset + local + 1).drop("_u", "_pid", "_mid")
+
+
+def draw_whole(df: DataFrame, keys: Sequence[str], low: int, high: int, seed: int, out: str = "drawn") -> DataFrame:
+    """Add a whole number from ``low`` to ``high``, both included and every one equally likely.
+
+    Draws into columns of different names are independent of each other.  Rows with equal keys get equal draws.
+    """
+    return df.withColumn(out, _whole(keys, low, high, seed, out).cast("int"))
+
+
+def draw_date(df: DataFrame, keys: Sequence[str], first: dt.date, last: dt.date, seed: int, out: str = "drawn") -> DataFrame:
+    """Add a day from ``first`` to ``last``, both included and every one equally likely; see ``draw_whole``."""
+    days = _whole(keys, 0, (last - first).days, seed, out)
+    return df.withColumn(out, F.date_add(F.lit(first), days.cast("int")))
+
+
+def _whole(keys: Sequence[str], low: int, high: int, seed: int, out: str) -> F.Column:
+    if high < low:
+        raise ValueError(f"no value lies between {low} and {high}")
+    return F.lit(low) + F.floor(_u(seed, keys, f"whole:{out}") * (high - low + 1))
