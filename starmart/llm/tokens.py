@@ -16,6 +16,8 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 # without neighbouring spaces split there into words that are encoded on their own.
 _NEIGHBOURS = re.compile(r"\s\s")
 _REMEMBERED = 1 << 19
+# The vocabulary's only special token; its text stands for one id, wherever it occurs.
+SPECIAL, SPECIAL_ID = "<|endoftext|>", np.array([50256], "<u4").tobytes()
 
 
 class _Words(dict):
@@ -41,7 +43,9 @@ class Tokenizer:
         self.leading, self.spaced = _Words(self.encoding, ""), _Words(self.encoding, " ")
 
     def ids(self, text: str) -> bytes:
-        """The text's ids as little-endian unsigned 32-bit numbers; special tokens are plain text."""
+        """The text's ids as little-endian unsigned 32-bit numbers."""
+        if SPECIAL in text:
+            return SPECIAL_ID.join(map(self.ids, text.split(SPECIAL)))
         if _NEIGHBOURS.search(text):
             return np.array(self.encoding.encode_ordinary(text), "<u4").tobytes()
         first, *rest = text.split(" ")

@@ -161,6 +161,17 @@ def test_packing_keeps_every_id_once(documents, rows):
         assert list(sequence.offset) == [0, *sequence.length.cumsum()[:-1]] and sequence.length.sum() in (1, 2, 4, 8, 16, 32, 64)
 
 
+def test_token_ids_are_those_of_the_vocabulary_file():
+    from tokenizers import Tokenizer
+
+    plain = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    draw = random.Random(3)
+    parts = ["<|endoftext|>", "<|endoftext|", "<|", "|>", " ", "\n", "  ", "word", "It's", "é", "12"]
+    for _ in range(300):
+        text = "".join(draw.choices(parts, k=draw.randint(0, 9)))
+        assert list(np.frombuffer(token_counts.tokenizer().ids(text), "<u4")) == plain.encode(text, add_special_tokens=False).ids
+
+
 def test_token_counts_follow_any_edits():
     encode = token_counts.tokenizer().ids
     count = lambda text: len(encode(text)) // 4
