@@ -14,42 +14,42 @@ same job.  Under 13 months the slope is not determined and every fitted value is
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 HORIZON = 6
 MIN_MONTHS = 13
 
 
-def monthly_revenue(view: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Unrounded revenue per month start from each series' first to last dated month.
-
-    Months with no rows (or only NULL amounts) are 0.  Columns: *by, month, month_index, revenue.
-    """
+def monthly_totals(view: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """``monthly_revenue`` with exact decimal revenue.  Gaps are filled from the small table of months, so the view is read once."""
     by = list(by)
-    dated = view.where(F.col("date").isNotNull())
-    if by:
-        for b in by:
-            dated = dated.where(F.col(b).isNotNull())
-    per_month = dated.groupBy(*by, F.trunc("date", "month").alias("month")).agg(
+    named = [F.col(c).isNotNull() for c in ("date", *by)]
+    per_month = view.where(reduce(Column.__and__, named)).groupBy(*by, F.trunc("date", "month").alias("_month")).agg(
         F.sum(F.col("total_amount").cast("decimal(28,6)")).alias("_rev")
     )
-    spans = per_month.groupBy(*by).agg(F.min("month").alias("_first"), F.max("month").alias("_last"))
-    spine = spans.select(
-        *by,
-        "_first",
-        F.explode(F.sequence("_first", "_last", F.expr("INTERVAL 1 MONTH"))).alias("month"),
-    )
-    joined = spine.join(per_month, [*by, "month"], "left")
-    return joined.select(
+    series = Window.partitionBy(*(by or [F.lit(1)]))
+    until = F.coalesce(F.add_months(F.lead("_month").over(series.orderBy("_month")), -1), "_month")
+    filled = per_month.withColumns({"_until": until, "_first": F.min("_month").over(series)})
+    filled = filled.withColumn("month", F.explode(F.sequence("_month", "_until", F.expr("INTERVAL 1 MONTH"))))
+    return filled.select(
         *by,
         "month",
         F.months_between("month", "_first").cast("int").alias("month_index"),
-        F.coalesce(F.col("_rev"), F.lit(0).cast("decimal(38,6)")).cast("double").alias("revenue"),
+        F.coalesce(F.when(F.col("month") == F.col("_month"), F.col("_rev")), F.lit(0).cast("decimal(38,6)")).alias("revenue"),
     )
 
 
+def monthly_revenue(view: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Unrounded revenue per month start from each series' first to last dated month.
+
+    Months with no rows (or only NULL amounts) are 0.  Columns: *by, month, month_index, revenue.
+    """
+    return monthly_totals(view, by).withColumn("revenue", F.col("revenue").cast("double"))
+
+
 def fit_trend_seasonal(monthly: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Least-squares slope and per-month levels of each series.
 

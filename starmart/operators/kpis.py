@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.functions.numeric import money_sum, round_half_even
-from starmart.operators.forecast import monthly_revenue
+from starmart.operators.forecast import monthly_totals
 
 
 def executive_kpis(sales: DataFrame) -> DataFrame:
@@ -42,15 +42,11 @@ def _growth(series: DataFrame, period: str) -> DataFrame:
 
 def revenue_growth(view: DataFrame) -> DataFrame:
     """Revenue against the previous month and the previous year (empty periods count 0)."""
-    months = monthly_revenue(view).select(F.col("month").alias("period_start"), "revenue")
-    per_year = view.where(F.col("date").isNotNull()).groupBy(F.trunc("date", "year").alias("period_start")).agg(
-        F.sum(F.col("total_amount").cast("decimal(28,6)")).alias("_rev")
-    )
-    span = per_year.agg(F.min("period_start").alias("f"), F.max("period_start").alias("l"))
-    years = span.select(F.explode(F.sequence("f", "l", F.expr("INTERVAL 1 YEAR"))).alias("period_start"))
-    years = years.join(per_year, "period_start", "left").select(
-        "period_start", F.coalesce("_rev", F.lit(0).cast("decimal(38,6)")).cast("double").alias("revenue")
-    )
+    # Years are sums of the same months, whose totals Spark computes once.
+    totals = monthly_totals(view)
+    amount = lambda total: total.cast("double").alias("revenue")
+    months = totals.select(F.col("month").alias("period_start"), amount(F.col("revenue")))
+    years = totals.groupBy(F.trunc("month", "year").alias("period_start")).agg(amount(F.sum("revenue")))
     return _growth(months, "month").unionByName(_growth(years, "year"))
 
 

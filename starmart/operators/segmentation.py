@@ -9,6 +9,7 @@ scores and names work on k rows only.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 
@@ -82,18 +83,24 @@ def rfm_describe(rfm: DataFrame, cols: Sequence[str] = RFM) -> DataFrame:
     return out.orderBy("pos").select("statistic", *[round_half_even(c).alias(c) for c in cols])
 
 
+Scaling = dict[str, tuple[float | None, float | None]]
+
+
+def scaling(df: DataFrame, cols: Sequence[str] = RFM) -> Scaling:
+    """Mean and population deviation of each measure."""
+    row = df.agg(*[F.avg(c).alias(f"m_{c}") for c in cols], *[F.stddev_pop(c).alias(f"s_{c}") for c in cols]).first()
+    return {c: (row[f"m_{c}"], row[f"s_{c}"]) for c in cols}
+
+
+def scaled(df: DataFrame, by: Scaling, prefix: str = "z_") -> DataFrame:
+    """Add (x - mean) / deviation of each measure; one that was constant scores 0."""
+    score = lambda c, mean, std: (F.col(c) - F.lit(mean)) / F.lit(std) if std else F.when(F.col(c).isNotNull(), F.lit(0.0))
+    return df.withColumns({f"{prefix}{c}": score(c, mean, std).cast("double") for c, (mean, std) in by.items()})
+
+
 def standardize(df: DataFrame, cols: Sequence[str] = RFM, prefix: str = "z_") -> DataFrame:
     """Add z-scores (x - mean) / population std; a constant column scores 0."""
-    row = df.agg(*[F.avg(c).alias(f"m_{c}") for c in cols], *[F.stddev_pop(c).alias(f"s_{c}") for c in cols]).first()
-    out = df
-    for c in cols:
-        mean, std = row[f"m_{c}"], row[f"s_{c}"]
-        if mean is None or not std:
-            z = F.when(F.col(c).isNotNull(), F.lit(0.0))
-        else:
-            z = (F.col(c) - F.lit(mean)) / F.lit(std)
-        out = out.withColumn(f"{prefix}{c}", z.cast("double"))
-    return out
+    return scaled(df, scaling(df, cols), prefix)
 
 
 def _nearest(features: Sequence[str], centers: list[list[float]]) -> tuple:
@@ -147,15 +154,19 @@ def kmeans_clusters(
             fits = list(pool.map(fit, range(n_init)))
         _, _, centers = min(fits)
         points = vec.select(key, *features)
-        moved = True
-        while moved:
-            cluster, _ = _nearest(features, centers)
-            means = points.withColumn("_c", cluster).groupBy("_c").agg(*[F.avg(f).alias(f) for f in features]).collect()
-            new = [list(c) for c in centers]
-            for r in means:
-                new[r["_c"]] = [float(r[f]) for f in features]
-            moved = not points.where(cluster != _nearest(features, new)[0]).isEmpty()
-            centers = new
+        before, least = None, float("inf")
+        while True:
+            # One pass finds the clusters' means, their cost, and whether any point changed its cluster.
+            cluster, dist = _nearest(features, centers)
+            moved = F.count_if(cluster != _nearest(features, before)[0]) if before else F.lit(1)
+            found = points.groupBy(cluster.alias("_c")).agg(*[F.avg(f).alias(f) for f in features], F.sum(dist).alias("_d"), moved.alias("_m")).collect()
+            cost = sum(r["_d"] for r in found)
+            # A point between two centres could change sides for ever, but only at an equal cost.
+            if cost >= least or not any(r["_m"] for r in found):
+                break
+            before, least = centers, cost
+            means = {r["_c"]: [float(r[f]) for f in features] for r in found}
+            centers = [means.get(i, c) for i, c in enumerate(centers)]
         cluster, dist = _nearest(features, centers)
         assigned = df.withColumn("cluster", cluster).withColumn("_d", dist)
         cost = assigned.agg(F.sum("_d")).first()[0]
@@ -208,6 +219,35 @@ def label_segments(clustered: DataFrame, labels: Sequence[str] = SEGMENT_LABELS)
     return clustered.join(F.broadcast(small), "cluster", "left")
 
 
+def rfm_in_year(view: DataFrame, year: int) -> DataFrame:
+    """Recency (to the next 1 January), frequency and monetary value of everyone who bought in ``year``."""
+    bought = view.where((F.year("date") == year) & F.col("customer_id").isNotNull())
+    return bought.groupBy("customer_id").agg(
+        F.datediff(F.lit(dt.date(year + 1, 1, 1)), F.max("date")).alias("recency"),
+        F.count(F.lit(1)).alias("frequency"), money_sum("total_amount").alias("monetary"),
+    )
+
+
+def segment_model(labelled: DataFrame, by: Scaling) -> DataFrame:
+    """What naming other buyers takes: per segment its centre in scaled measures, and the scaling itself."""
+    centres = labelled.where("segment is not null").groupBy("cluster", "segment").agg(*[F.avg(f"z_{c}").alias(f"z_{c}") for c in by])
+    fixed = {f"{kind}_{c}": F.lit(value).cast("double") for c, pair in by.items() for kind, value in zip(("mean", "std"), pair)}
+    return centres.withColumns(fixed)
+
+
+def apply_segment_model(rfm: DataFrame, model: DataFrame) -> DataFrame:
+    """Add ``segment``: the name of the nearest centre of a model that is only read."""
+    rows = model.orderBy("cluster").collect()
+    if not rows:
+        return rfm.withColumn("segment", F.lit(None).cast("string"))
+    measures = [c.removeprefix("mean_") for c in model.columns if c.startswith("mean_")]
+    features = [f"z_{c}" for c in measures]
+    known = scaled(rfm, {c: (rows[0][f"mean_{c}"], rows[0][f"std_{c}"]) for c in measures})
+    nearest, _ = _nearest(features, [[r[f] for f in features] for r in rows])
+    names = F.array(*[F.lit(r["segment"]) for r in rows])
+    return known.withColumn("segment", F.get(names, nearest)).drop(*features)
+
+
 def segment_summary(segments: DataFrame) -> DataFrame:
     """Mean recency, frequency and monetary (rounded) and customer count per named segment."""
     return (

@@ -7,11 +7,13 @@ prices, recased categories, and weighted discount levels.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.operators import sampling as ops
-from starmart.schemas import SALE_KEY
+from starmart.schemas import CALENDAR_END, CALENDAR_START, SALE_KEY
 from starmart.sources.tables import load_raw_star
 
 SEED = 42
@@ -78,6 +80,13 @@ def shuffle_rows(spark: SparkSession, raw_dir: str) -> DataFrame:
     return ops.shuffle_rows(load_raw_star(spark, raw_dir).sales, SALE_KEY, SEED)
 
 
+def draw_quantity_and_date(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """The key of every sale with a whole quantity from 1 to 9 and a day of the calendar, drawn independently."""
+    first, last = dt.date.fromisoformat(CALENDAR_START), dt.date.fromisoformat(CALENDAR_END)
+    sales = load_raw_star(spark, raw_dir).sales.select(*SALE_KEY)
+    return ops.draw_date(ops.draw_whole(sales, SALE_KEY, 1, 9, SEED, "drawn_quantity"), SALE_KEY, first, last, SEED, "drawn_date")
+
+
 INJECT_CASE_NOISE_SQL = """SELECT product_id,
        CASE WHEN TRY_CAST(right(product_id[2:], 2) AS INTEGER) BETWEEN 10 AND 15 THEN upper(category)
             WHEN TRY_CAST(right(product_id[2:], 2) AS INTEGER) BETWEEN 20 AND 25 THEN lower(category)

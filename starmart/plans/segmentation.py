@@ -9,6 +9,7 @@ from starmart.operators import segmentation as ops
 from starmart.operators.materialize import checkpoint
 from starmart.plans.star import prepared_dir, prepared_view
 from starmart.plans.star_sql import with_star
+from starmart.session import path_token, work_dir
 from starmart.sources.tables import read_table, write_table
 
 Z_COLUMNS = ("z_recency", "z_frequency", "z_monetary")
@@ -78,6 +79,34 @@ def segment_report(spark: SparkSession, raw_dir: str) -> DataFrame:
     return read_table(spark, _segments_dir(spark, raw_dir), "segment_summary")
 
 
+def segments_over_time(spark: SparkSession, view: DataFrame, model_dir: str, year: int) -> DataFrame:
+    """Segments of ``year``'s buyers, and of the next year's by the same model, with what they spent.
+
+    The model is fitted on ``year`` alone and written to ``model_dir``; the next year is named from what was
+    written, so the same segments mean the same in both years.  The segment and spending of a year in which a
+    customer did not buy are NULL.
+    """
+    before, after = (checkpoint(ops.rfm_in_year(view, y)) for y in (year, year + 1))
+    by = ops.scaling(before)
+    labelled = before.withColumns({"segment": F.lit(None).cast("string"), "cluster": F.lit(None).cast("int")})
+    labelled = ops.scaled(labelled, by)
+    if not before.isEmpty():
+        labelled = checkpoint(ops.label_segments(ops.kmeans_clusters(ops.scaled(before, by), Z_COLUMNS)))
+    write_table(ops.segment_model(labelled, by), model_dir, "segment_model")
+    scored = ops.apply_segment_model(after, read_table(spark, model_dir, "segment_model"))
+    parts = [
+        df.select("customer_id", F.col("segment").alias(f"segment_{name}"), F.col("monetary").alias(f"monetary_{name}"))
+        for df, name in ((labelled, "before"), (scored, "after"))
+    ]
+    joined = parts[0].join(parts[1], "customer_id", "full")
+    return joined.select("customer_id", "segment_before", "segment_after", "monetary_before", "monetary_after")
+
+
+def segment_migration(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Who changed segment from 2023 to 2024, by the segments of 2023."""
+    return segments_over_time(spark, prepared_view(spark, raw_dir), work_dir(spark, path_token(raw_dir), "migration"), 2023)
+
+
 RFM_CTES = """, snapshot AS (SELECT max(date) + 1 AS snapshot_date FROM sales_view),
 rfm AS (
     SELECT customer_id, CAST(datediff('day', max(date), (SELECT snapshot_date FROM snapshot)) AS INTEGER) AS recency,

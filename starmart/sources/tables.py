@@ -42,6 +42,12 @@ def write_table(df: DataFrame, root: str, name: str, partition_by: tuple[str, ..
     return path
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, on whatever file system the path names."""
+    found = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return found.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(found)
+
+
 def input_token(spark: SparkSession, root: str, names: Sequence[str]) -> str:
     """A short token for the tables' present files; it changes when a file is added, removed or rewritten."""
     files = []

@@ -1,7 +1,9 @@
 """Plan shape: no Python UDFs, pruned scans, and bounded broadcasts."""
 
+import pytest
+
 from starmart.operators.joins import analytical_view
-from starmart.plans import reports
+from starmart.plans import forecast, kpis, reports
 from starmart.plans.star import prepared_view
 from starmart.sources.tables import load_raw_star
 
@@ -33,3 +35,11 @@ def test_filters_reach_the_parquet_scan(spark, small_dir):
     sales = load_raw_star(spark, small_dir).sales
     plan = _plan(sales.where("region_id = 'R01'").select("sale_id"))
     assert "PushedFilters: [IsNotNull(region_id), EqualTo(region_id,R01)]" in plan
+
+
+@pytest.mark.parametrize("job", [forecast.monthly_revenue, kpis.revenue_growth])
+def test_monthly_reports_read_the_view_once(spark, small_dir, job):
+    report = job(spark, small_dir)
+    report.collect()
+    final = _plan(report).split("== Initial Plan ==")[0]
+    assert final.count("FileScan") == 1

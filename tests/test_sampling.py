@@ -1,3 +1,6 @@
+import datetime as dt
+
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -90,3 +93,20 @@ def test_case_noise_by_id_rule(spark):
     df = spark.createDataFrame([("P200012", "Tools"), ("P200021", "Tools"), ("P200030", "Tools")], "product_id string, category string")
     got = {r.product_id: r.category for r in ops.inject_case_noise(df, "category", "product_id").collect()}
     assert got == {"P200012": "TOOLS", "P200021": "tools", "P200030": "Tools"}
+
+
+def test_whole_numbers_and_dates_are_uniform_and_independent(spark):
+    keys = spark.range(200_000).select(F.col("id").cast("string").alias("k"))
+    first, last = dt.date(2022, 1, 1), dt.date(2024, 12, 31)
+
+    def draw(df, seed):
+        return ops.draw_date(ops.draw_whole(df, ["k"], 1, 9, seed, "n"), ["k"], first, last, seed, "day")
+
+    drawn = draw(keys, 42).toPandas().set_index("k").sort_index()
+    assert drawn.n.value_counts(normalize=True).reindex(range(1, 10)).to_numpy() == pytest.approx([1 / 9] * 9, abs=0.004)
+    assert drawn.day.nunique() == 1096 and drawn.day.min() == first and drawn.day.max() == last
+    assert sum(d.year == 2024 for d in drawn.day) / len(drawn) == pytest.approx(366 / 1096, abs=0.006)
+    days = [d.toordinal() for d in drawn.day]
+    assert abs(np.corrcoef(drawn.n, days)[0, 1]) < 0.01
+    assert draw(keys.repartition(7), 42).toPandas().set_index("k").sort_index().equals(drawn)
+    assert (draw(keys, 43).toPandas().set_index("k").sort_index().n != drawn.n).mean() > 0.8

@@ -3,6 +3,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from starmart.operators import segmentation as ops
+from starmart.plans.segmentation import segments_over_time
 
 
 def test_standardize_uses_population_std_and_zero_for_constants(spark):
@@ -66,3 +67,37 @@ def test_rfm_recency_counts_from_day_after_last_sale(spark):
     )
     got = {r.customer_id: (r.recency, r.frequency, r.monetary) for r in ops.rfm_metrics(view).collect()}
     assert got == {"a": (1, 1, 5.0), "b": (10, 2, 3.0), "c": (None, 1, 1.0)}
+
+
+def test_a_model_names_next_years_buyers_without_a_new_fit(spark, tmp_path):
+    import datetime as dt
+
+    rng = np.random.default_rng(5)
+    rows = []
+    for year in (2023, 2024):
+        for i in range(120):
+            # Four kinds of buyers; everyone's amounts double in the second year.
+            kind = i % 4
+            for _ in range((1, 3, 9, 20)[kind]):
+                day = dt.date(year, 12, 28) - dt.timedelta(int((300, 200, 60, 5)[kind] + rng.integers(0, 20)))
+                rows.append((f"C{i + (40 if year == 2024 else 0)}", day, float(10 * (kind + 1) * (year - 2022) + rng.random())))
+    rows += [(None, dt.date(2023, 5, 5), 1.0), ("C1", None, 1.0), ("C500", dt.date(2022, 5, 5), 1.0)]
+    view = spark.createDataFrame(rows, "customer_id string, date date, total_amount double")
+    got = {r.customer_id: r for r in segments_over_time(spark, view, str(tmp_path), 2023).collect()}
+    assert set(got) == {f"C{i}" for i in range(160)}
+    before, after = (ops.rfm_in_year(view, y).toPandas().set_index("customer_id").sort_index() for y in (2023, 2024))
+    scaled = lambda rfm: (rfm - before.mean()) / before.std(ddof=0)
+    segment = np.array([got[c].segment_before for c in before.index])
+    names = sorted(set(segment))
+    centres = np.array([scaled(before)[segment == n].mean() for n in names])
+    for rfm, column in ((before, "segment_before"), (after, "segment_after")):
+        nearest = ((scaled(rfm).to_numpy()[:, None] - centres) ** 2).sum(-1).argmin(1)
+        assert [getattr(got[c], column) for c in rfm.index] == [names[i] for i in nearest]
+    assert got["C0"].segment_after is None and got["C0"].monetary_after is None and got["C159"].segment_before is None
+
+
+def test_no_buyers_in_the_first_year(spark, tmp_path):
+    import datetime as dt
+
+    view = spark.createDataFrame([("C1", dt.date(2024, 5, 5), 2.0)], "customer_id string, date date, total_amount double")
+    assert [tuple(r) for r in segments_over_time(spark, view, str(tmp_path), 2023).collect()] == [("C1", None, None, None, 2.0)]
