@@ -237,10 +237,16 @@ def test_toxicity_on_held_out_rows(spark):
         words = draw.choices(plain, k=40) + (["zorgl" + "".join(draw.choices("abcdefgh", k=2)) for _ in range(2)] if toxic else [])
         rows.append((doc, " ".join(words)))
         labels.append((doc, int(toxic)))
+    # The same text under ids of all folds.
+    rows += [(6000 + i, rows[5][1]) for i in range(9)]
     scored = toxicity.score(spark.createDataFrame(rows, "doc_id long, text string"), spark.createDataFrame(labels, "doc_id long, toxic int")).collect()
     held = [r for r in scored if r.held_out and r.doc_id < 900]
     assert all(r.held_out == (zlib.crc32(str(r.doc_id).encode()) % 3 == 1) for r in scored)
     assert np.mean([r.predicted == (r.doc_id % 3 == 0) for r in held]) > 0.97 and all(0 <= r.score <= 1 for r in scored)
+    by_text = defaultdict(set)
+    for r in scored:
+        by_text[r.text].add(r.score)
+    assert all(len(scores) == 1 for scores in by_text.values()) and len(by_text[rows[5][1]]) == 1
 
 
 def test_a_large_vocabulary_keeps_its_neutral_words(spark):
