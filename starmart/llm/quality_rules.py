@@ -2,9 +2,10 @@
 
 Fixed base rules reject texts that are very short or mostly repeat themselves.  Further measures
 (how much of a text is symbols, capitals, repeated lines or repeated words, and how long its words
-are) have no natural cutoff, so labelled documents choose it: for every language and measure, the strictest
-cutoff is taken at which an exact binomial bound still limits the share of good documents
-rejected.  The bounds are divided over all cutoffs that are tried, so all of them hold together.
+are) have no natural cutoff, so labelled documents choose it.  A list fixed beforehand tightens one measure's
+cutoff after the other, from the loosest on.  In every stratum (a language, say) it is followed as long as an exact
+binomial bound still limits the share of good documents that all cutoffs reject together.  As the first
+failure ends it, trying many cutoffs costs nothing; only the strata share the risk between them.
 """
 
 from __future__ import annotations
@@ -31,6 +32,7 @@ MAX_FALSE_REJECTIONS = 0.02
 RISK = 0.05
 # Cutoffs are tried at these multiples of each measure's unit; fixed beforehand, not read off the data.
 STEPS = 20
+PLACES = 6 * STEPS
 
 
 def measure(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -110,59 +112,88 @@ def measures() -> dict[str, Column]:
     }
 
 
+def place() -> Column:
+    """From which place of the list of tightened cutoffs on a measured document is rejected; ``PLACES`` for never.
+
+    The list starts with the loosest cutoff of each measure in turn, then has their next one, and so on.
+    """
+    found = []
+    for at, column in enumerate(measures().values()):
+        step = F.least(F.floor(column), F.lit(STEPS))
+        found.append(F.when(step >= 1, (STEPS - step) * len(measures()) + at).otherwise(PLACES))
+    return F.least(*found).cast("int")
+
+
+def binomial_tail(most: int, total: int, share: float) -> float:
+    """The chance of at most ``most`` hits in ``total`` draws, by a continued fraction of the incomplete beta function."""
+    if most >= total or share <= 0:
+        return 1.0
+    if share >= 1:
+        return 0.0
+    a, b, x = total - most, most + 1, 1 - share
+    turned = x > (a + 1) / (a + b + 2)
+    if turned:
+        a, b, x = b, a, share
+    # Evaluated from the front, with the ratios of neighbouring numerators and denominators.
+    d = 1 / ((1 - (a + b) * x / (a + 1)) or 1e-300)
+    c, value, m = 1.0, d, 1
+    while True:
+        before = value
+        for term in (m * (b - m) * x / ((a + 2 * m - 1) * (a + 2 * m)), -(a + m) * (a + b + m) * x / ((a + 2 * m) * (a + 2 * m + 1))):
+            d = 1 / ((1 + term * d) or 1e-300)
+            c = (1 + term / c) or 1e-300
+            value *= c * d
+        if abs(value - before) <= 1e-14 * abs(value):
+            break
+        m += 1
+    front = math.exp(math.lgamma(a + b) - math.lgamma(a) - math.lgamma(b) + a * math.log(x) + b * math.log1p(-x)) / a
+    return 1 - front * value if turned else front * value
+
+
 def upper_bound(rejected: int, total: int, risk: float) -> float:
     """Exact (Clopper-Pearson) upper bound of a share, wrong with probability ``risk`` at most."""
-    if rejected >= total:
-        return 1.0
-    logs = [math.lgamma(total + 1) - math.lgamma(k + 1) - math.lgamma(total - k + 1) for k in range(rejected + 1)]
-    low, high = rejected / total, 1.0
+    low, high = rejected / total if total else 1.0, 1.0
     for _ in range(50):
-        p = (low + high) / 2
-        chance = sum(math.exp(c + k * math.log(p) + (total - k) * math.log1p(-p)) for k, c in enumerate(logs)) if p else 1.0
-        low, high = (p, high) if chance > risk else (low, p)
+        share = (low + high) / 2
+        low, high = (share, high) if binomial_tail(rejected, total, share) > risk else (low, share)
     return high
 
 
 def choose_cutoffs(
     labelled: DataFrame, stratum: str, max_false: float = MAX_FALSE_REJECTIONS, risk: float = RISK
-) -> dict[tuple[str | None, str], int]:
-    """The strictest safe cutoff by stratum and measure, from measured good documents.
+) -> dict[str | None, int]:
+    """How far each stratum follows the list of cutoffs (see ``place``), from measured good documents.
 
-    A measure without a safe cutoff in a stratum (too few labels, say) rejects nothing there.
-    ``max_false`` limits the good documents that all measures of a stratum reject together, so
-    each measure gets an equal part of it.
+    With probability 1 - ``risk`` no stratum loses more than ``max_false`` of its good documents.  A stratum in which
+    not even the first cutoff is safe (it has too few labels, say) is left out and rejects nothing.
     """
-    names = list(measures())
-    above = [
-        F.count_if(column >= step).alias(f"{name}_{step}")
-        for name, column in measures().items() for step in range(1, STEPS + 1)
-    ]
-    strata = labelled.groupBy(stratum).agg(F.count(F.lit(1)).alias("good"), *above).collect()
-    each = risk / max(1, len(strata) * len(names) * STEPS)
-    cutoffs = {}
-    for row in strata:
-        for name in names:
-            for step in range(1, STEPS + 1):
-                if row[f"{name}_{step}"] <= max_false * row["good"] and (
-                    upper_bound(row[f"{name}_{step}"], row["good"], each) <= max_false / len(names)
-                ):
-                    cutoffs[row[stratum], name] = step
-                    break
-    return cutoffs
-
-
-def verdict(cutoffs: dict[tuple[str | None, str], int], stratum: Column) -> Column:
-    """Whether a measured document passes the base rules and stays below every cutoff of its stratum."""
-    kept = ~base_failed()
-    for name, column in measures().items():
-        for (value, measured), step in cutoffs.items():
-            if measured == name:
-                kept = kept & ~(stratum.eqNullSafe(F.lit(value)) & (column >= step))
-    return kept
+    counts: dict[str | None, dict[int, int]] = {}
+    for value, at, n in labelled.groupBy(stratum, place()).count().collect():
+        counts.setdefault(value, {})[at] = n
+    reached = {}
+    for value, rejected_at in counts.items():
+        good, rejected = sum(rejected_at.values()), 0
+        for at in range(PLACES):
+            rejected += rejected_at.get(at, 0)
+            if binomial_tail(rejected, good, max_false) > risk / len(counts):
+                break
+            reached[value] = at
+    return reached
+
+
+def verdict(reached: dict[str | None, int], stratum: Column) -> Column:
+    """Whether a measured document passes the base rules and all cutoffs that its stratum has reached."""
+    last = F.lit(-1)
+    for value, at in reached.items():
+        last = F.when(stratum.eqNullSafe(F.lit(value)), at).otherwise(last)
+    return ~base_failed() & (place() > last)
 
 
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
-    """Per document: the counts, whether the base rules fail it, and whether it is kept."""
+    """Per document: the counts, whether the base rules fail it, and whether it is kept.
+
+    Repeated rows are judged one by one, with the same result.
+    """
     documents = read_table(spark, folder, "documents").select("doc_id", "text", "lang")
     good = read_table(spark, folder, "labels").where("quality = 1").select("doc_id").distinct()
     counted = checkpoint(measure(documents).drop("text"))

@@ -3,14 +3,17 @@
 All texts, ids and addresses are made up for the tests.
 """
 
+import math
 import os
 import random
 import re
 import zlib
 from collections import Counter, defaultdict
+from fractions import Fraction
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from starmart.llm import (
     decontamination, html_text, near_dedup, packing, quality_rules, substring_dedup, suffix_dedup, token_counts, toxicity, url_filter,
@@ -225,6 +228,24 @@ def test_quality_counts_and_bound(spark, documents, rows):
         assert (doc, len(found), sum(map(len, found)), len(lines) - len(set(lines)), len(repeated)) in got
     # With no rejection among n, the bound solves (1 - p)^n = risk.
     assert quality_rules.upper_bound(0, 100, 0.05) == pytest.approx(1 - 0.05**0.01, abs=1e-6)
+    for most, total, share in ((0, 1, 0.5), (3, 20, 0.1), (7, 9, 0.99), (15, 900, 0.02), (40, 300, 0.2), (299, 300, 0.01)):
+        exact = sum(math.comb(total, k) * Fraction(share) ** k * (1 - Fraction(share)) ** (total - k) for k in range(most + 1))
+        assert quality_rules.binomial_tail(most, total, share) == pytest.approx(float(exact), rel=1e-9)
+    assert 0 < quality_rules.binomial_tail(190_000, 10_000_000, 0.02) < 1e-9
+
+
+def test_cutoffs_reject_planted_documents_and_spare_good_ones(spark):
+    draw = random.Random(7)
+    # Good texts have few symbols, junk many; a stratum with few labels can prove no cutoff.
+    make = lambda stratum, symbols, n: [(stratum, 100, 480, draw.choice(symbols), draw.choice([0, 0, 0, 1]), 0, 10) for _ in range(n)]
+    good = make("many", [0] * 60 + [2, 9], 4000) + make("few", [0], 60) + make(None, [0], 900)
+    schema = "lang string, " + ", ".join(f"{c} long" for c in quality_rules.COUNTS)
+    reached = quality_rules.choose_cutoffs(spark.createDataFrame(good, schema), "lang")
+    assert set(reached) == {"many", None}
+    kept = lambda rows: spark.createDataFrame(rows, schema).select(quality_rules.verdict(reached, F.col("lang")).alias("k")).toPandas().k.mean()
+    assert kept(make("many", [60, 90], 500)) == 0 == kept(make(None, [60], 50)) and kept(make("few", [60], 50)) == 1
+    # The guarantee holds for good texts that were not labelled.
+    assert kept(make("many", [0] * 60 + [2, 9], 20_000)) >= 1 - quality_rules.MAX_FALSE_REJECTIONS
 
 
 def test_toxicity_on_held_out_rows(spark):
