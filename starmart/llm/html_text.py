@@ -26,10 +26,11 @@ LINE_TAGS = frozenset(
     "address article aside blockquote body caption dd details dialog div dl dt fieldset figcaption figure footer form"
     " h1 h2 h3 h4 h5 h6 header hr html legend li main nav ol p pre section summary table tbody tfoot thead tr ul".split()
 )
-CONTAINERS = frozenset("article body div main section table".split())
+CONTAINERS = frozenset("article body div form main section table".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 ARTICLES = frozenset(["article", "main"])
 SKIPPED_TAGS = frozenset(
-    "aside audio button canvas dialog embed footer form head iframe map menu nav noscript object script select style"
+    "aside audio button canvas dialog embed footer head iframe map menu nav noscript object script select style"
     " svg template textarea title video".split()
 )
 SKIPPED_ROLES = frozenset("alert banner complementary contentinfo dialog form menu menubar navigation search".split())
@@ -38,6 +39,8 @@ SKIPPED_NAMES = frozenset(
     " disqus footer masthead menu nav navbar navigation newsletter notice notices pagination popup promo promotion related"
     " replies respond share sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split()
 )
+# What such a name may be joined with in an id.  Any other word makes it a topic: "related-work" is part of an article.
+_NAME_FILLERS = frozenset("area articles bar block box container content form links list main page posts section site top wrap wrapper".split())
 # Whole class names and ids of page frames; their parts alone also name parts of articles.
 FRAME_NAMES = frozenset("header page-header site-header side-bar site-info copyright".split())
 # Elements that never hold an article: one that begins inside them shows that their end tag is missing.
@@ -87,9 +90,11 @@ class _Lines(HTMLParser):
                 return True
             if name == "style" and value and "display:none" in value.replace(" ", "").lower():
                 return True
-            if name in ("class", "id") and value:
+            if name in ("class", "id") and value and tag not in HEADINGS:
                 value = value.lower()
-                if not (SKIPPED_NAMES.isdisjoint(_NAME_PARTS.split(value)) and FRAME_NAMES.isdisjoint(value.split())):
+                parts = set(filter(None, _NAME_PARTS.split(value)))
+                named = parts & SKIPPED_NAMES and (name == "class" or parts <= SKIPPED_NAMES | _NAME_FILLERS)
+                if named or not FRAME_NAMES.isdisjoint(value.split()):
                     return True
         return False
 
@@ -132,6 +137,10 @@ def main_text(html: str, spread: float = SPREAD) -> str:
     parser.close()
     parser.end_line()
     lines = parser.lines
+    # Some sites wrap a whole page in a form; any smaller form is none of the article.
+    outside = [line for line in lines if all(parser.kinds[number] != "form" for number in line[2])]
+    if 2 * sum(len(text) for text, *_ in outside) >= sum(len(text) for text, *_ in lines):
+        lines = outside
     if not lines:
         return ""
     ratio = np.array([len(text) / (tags + 1) for text, tags, _ in lines])
@@ -139,7 +148,9 @@ def main_text(html: str, spread: float = SPREAD) -> str:
     kernel = np.exp(-0.5 * np.arange(-reach, reach + 1) ** 2)
     # Ends are repeated, so that lines at the page's edges are not taken for thin ones.
     smooth = np.convolve(np.pad(ratio, reach, "edge"), kernel / kernel.sum(), "valid")
-    content = smooth >= min(spread * smooth.std(), smooth.max())
+    cutoff = min(spread * smooth.std(), smooth.max())
+    # A link beside a paragraph is smoothed up, but has few characters for its tags itself.
+    content = (smooth >= cutoff) & (2 * ratio >= min(cutoff, ratio.max()))
     mass: dict[int, int] = defaultdict(int)
     for (text, _, around), chosen in zip(lines, content):
         if chosen:

@@ -207,6 +207,37 @@ def test_page_text():
     assert html_text.main_text("<p>") == "" and html_text.main_text("only text") == "only text"
 
 
+def test_page_text_follows_the_ratio_of_text_to_tags(monkeypatch):
+    # Neither tags nor names tell the links from the article here.
+    links = "".join(f"<p><a href='/{i}'>Topic {i}</a></p>" for i in range(12))
+    body = "".join(f"<p>Paragraph {i} tells at some length what happened on that day.</p>" for i in range(6))
+    html = f"<body><div class='one'>{links}</div><div class='two'><h2>What happened</h2>{body}</div><div class='three'>{links}</div></body>"
+    expected = "What happened\n" + "\n".join(f"Paragraph {i} tells at some length what happened on that day." for i in range(6))
+    assert html_text.main_text(html) == expected
+    monkeypatch.setattr(html_text.np, "convolve", lambda ratio, kernel, mode: np.ones(len(ratio) - len(kernel) + 1))
+    assert html_text.main_text(html) != expected
+
+
+def test_page_text_keeps_topics_and_pages_inside_a_form():
+    article = "<h2 id='related-work'>Related work</h2><p>Others have written about it before.</p><section id='social-history'><p>People met there on Sundays.</p></section>"
+    text = "Related work\nOthers have written about it before.\nPeople met there on Sundays."
+    rest = "<div id='related-posts'><p>Read this, too</p></div><form><p>Your address</p></form>"
+    assert html_text.main_text(f"<body><article>{article}{rest}</article></body>") == text
+    assert html_text.main_text(f"<body><form id='page'><nav>Menu</nav><div><div>{article}</div></div></form></body>") == text
+
+
+def test_pages_table(spark):
+    # The extra columns bear names that the operator uses itself.
+    rows = [(1, "<p>One</p>", "x", 1), (1, "<p>One</p>", "x", 1), (2, None, None, None), (3, "", "", 3), (None, "<p>" + "long " * 300_000, "y", 4)]
+    table = spark.createDataFrame(rows, "page_id long, html string, text string, row int")
+    got = html_text.extract_text(table)
+    assert got.columns == table.columns
+    assert Counter((r.page_id, r.text, r.row) for r in got.collect()) == Counter(
+        [(1, "One", 1), (1, "One", 1), (2, "", None), (3, "", 3), (None, "long " * 299_999 + "long", 4)]
+    )
+    assert not html_text.extract_text(table.where("false")).collect()
+
+
 def test_url_rules(spark):
     urls = ["http://a.NET/x?y", "http://example.net/en/1", "https://b.example.net/en", "http://my.org/fr/", "x.net/", None, "http://notnet/", "http://example.com/de/#a"]
     got = url_filter.judge(spark.createDataFrame([(u,) for u in urls], "url string")).collect()
