@@ -46,7 +46,6 @@ ROW_COST = 30
 # Cells that count how common n-grams are.  Fuller cells only make the order of n-grams less sharp.
 COUNT_BITS = 22
 _COUNT_PARTS = 16
-_ASKED_BITS = 24
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -198,9 +197,15 @@ def _buckets(nodes: DataFrame, percent: int, part_rows: int, boundary: int | Non
 
 
 def _shared(members: DataFrame) -> DataFrame:
-    """Members of buckets that hold more than one, with the bucket's number of members as ``n``."""
-    sizes = members.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-    return members.join(sizes, "bucket").select("node", "size", "bucket", "n")
+    """Members of buckets that hold more than one, with the bucket's number of members as ``n``.
+
+    Similar sets share many n-grams, so many buckets have the same members; one of them is enough.
+    """
+    sizes = checkpoint(members.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).where("n > 1"))
+    members = checkpoint(sketch.among(members, "bucket", sizes.select("bucket")).join(sizes, "bucket").select("node", "size", "bucket", "n"))
+    same = members.groupBy("bucket", "n").agg(F.bit_xor("node").alias("x"), F.bit_xor(F.xxhash64("node")).alias("y"))
+    same = same.groupBy("n", "x", "y").agg(F.min("bucket").alias("bucket"))
+    return members.join(same.select("bucket"), "bucket").select("node", "size", "bucket", "n")
 
 
 def _boundary(reach: DataFrame, lists: DataFrame, percent: int) -> int:
@@ -311,15 +316,12 @@ def _apart(members: DataFrame, nodes: DataFrame, roots: DataFrame, percent: int,
 
 def _texts(documents: DataFrame, ends: DataFrame, gram_words: int) -> DataFrame:
     """One text of each of the nodes ``ends`` (and maybe of others)."""
-    # A bitmap of the documents in question keeps all other texts from being shuffled.
-    keys = lambda b: np.repeat(mix(b.column("first").to_numpy().view(np.uint64)), 2)
-    wanted = sketch.repeated_keys(ends.select("first"), keys, lambda b: b, _ASKED_BITS)
 
     def texts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "body"):
-            body = batch.column("body").filter(pa.array(sketch.may_repeat(wanted.value, mix(batch.column("doc").to_numpy().view(np.uint64)))))
-            yield pa.RecordBatch.from_arrays([pa.array(_sets(body, gram_words)[3]), body], ["node", "body"])
+            yield pa.RecordBatch.from_arrays([pa.array(_sets(batch.column("body"), gram_words)[3]), batch.column("body")], ["node", "body"])
 
+    documents = sketch.among(documents, "doc", ends.select("first"))
     return checkpoint(documents.mapInArrow(texts, "node long, body string").groupBy("node").agg(F.first("body").alias("body")))
 
 

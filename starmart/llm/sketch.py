@@ -16,6 +16,8 @@ import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 
+from starmart.llm.words import mix
+
 ROWS = 2
 BITS = 27
 _PARTS = 16
@@ -110,3 +112,21 @@ def may_repeat(more: np.ndarray, keys: np.ndarray) -> np.ndarray:
     for row in range(1, len(more)):
         out[out] = _test(more[row], _cells(keys[out], row, bits))
     return out
+
+
+def among(rows: DataFrame, column: str, known: DataFrame) -> DataFrame:
+    """Rows whose ``column`` (a long) may be one of ``known``, a single column of keys; no row with such a key is lost.
+
+    A bitmap of the keys serves to leave out most other rows before a join shuffles them.  It has about
+    sixteen cells for each key, up to the sketch's usual size; a fuller one only lets more rows through.
+    """
+    name = known.columns[0]
+    bits = min(max(16, 4 + known.count().bit_length()), BITS)
+    keys = lambda batch, name: mix(batch.column(name).to_numpy().view(np.uint64))
+    bitmap = repeated_keys(known, lambda batch: np.repeat(keys(batch, name), 2), lambda batches: batches, bits)
+
+    def pick(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(may_repeat(bitmap.value, keys(batch, column))))
+
+    return rows.mapInArrow(pick, rows.schema)
