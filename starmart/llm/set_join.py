@@ -316,12 +316,13 @@ def _apart(members: DataFrame, nodes: DataFrame, roots: DataFrame, percent: int,
 
 def _texts(documents: DataFrame, ends: DataFrame, gram_words: int) -> DataFrame:
     """One text of each of the nodes ``ends`` (and maybe of others)."""
+    wanted = sketch.bitmap_of(ends.select("first"))
 
     def texts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "body"):
-            yield pa.RecordBatch.from_arrays([pa.array(_sets(batch.column("body"), gram_words)[3]), batch.column("body")], ["node", "body"])
+            body = batch.column("body").filter(sketch.may_be_known(wanted.value, batch.column("doc")))
+            yield pa.RecordBatch.from_arrays([pa.array(_sets(body, gram_words)[3]), body], ["node", "body"])
 
-    documents = sketch.among(documents, "doc", ends.select("first"))
     return checkpoint(documents.mapInArrow(texts, "node long, body string").groupBy("node").agg(F.first("body").alias("body")))
 
 

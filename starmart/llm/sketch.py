@@ -114,19 +114,27 @@ def may_repeat(more: np.ndarray, keys: np.ndarray) -> np.ndarray:
     return out
 
 
-def among(rows: DataFrame, column: str, known: DataFrame) -> DataFrame:
-    """Rows whose ``column`` (a long) may be one of ``known``, a single column of keys; no row with such a key is lost.
+def bitmap_of(known: DataFrame) -> Broadcast:
+    """A bitmap of ``known``, a single column of longs, for ``may_be_known``.
 
-    A bitmap of the keys serves to leave out most other rows before a join shuffles them.  It has about
-    sixteen cells for each key, up to the sketch's usual size; a fuller one only lets more rows through.
+    It has about sixteen cells for each key, up to the sketch's usual size; a fuller one only lets more keys through.
     """
-    name = known.columns[0]
     bits = min(max(16, 4 + known.count().bit_length()), BITS)
-    keys = lambda batch, name: mix(batch.column(name).to_numpy().view(np.uint64))
-    bitmap = repeated_keys(known, lambda batch: np.repeat(keys(batch, name), 2), lambda batches: batches, bits)
+    keys = lambda batch: np.repeat(mix(batch.column(0).to_numpy().view(np.uint64)), 2)
+    return repeated_keys(known, keys, lambda batches: batches, bits)
+
+
+def may_be_known(bitmap: np.ndarray, column: pa.Array) -> pa.Array:
+    """Which longs may be in the bitmap; none that is in it is missed."""
+    return pa.array(may_repeat(bitmap, mix(column.to_numpy().view(np.uint64))))
+
+
+def among(rows: DataFrame, column: str, known: DataFrame) -> DataFrame:
+    """Rows whose ``column`` may be one of ``known``, to spare a join the shuffle of most others."""
+    bitmap = bitmap_of(known)
 
     def pick(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield batch.filter(pa.array(may_repeat(bitmap.value, keys(batch, column))))
+            yield batch.filter(may_be_known(bitmap.value, batch.column(column)))
 
     return rows.mapInArrow(pick, rows.schema)
