@@ -7,7 +7,7 @@ with one more place in each also a pair of n-grams.  That gives two ways to meet
 * small sets enumerate all pairs of their first n-grams and meet in the buckets of these pairs, which
   hold hardly any other sets;
 * large sets would have too many pairs, so they are listed under each of their first n-grams, and
-  these inverted lists are scanned.
+  these inverted lists, parted by set size, are scanned.
 
 The set size that parts small from large is chosen by cost: rows to shuffle for pairs against
 comparisons in lists.  Large sets and the small ones within their reach are both in the lists.
@@ -20,6 +20,7 @@ meet all its sets, so no link between two components is missed.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -46,6 +47,10 @@ ROW_COST = 30
 # Cells that count how common n-grams are.  Fuller cells only make the order of n-grams less sharp.
 COUNT_BITS = 22
 _COUNT_PARTS = 16
+# Inverted lists are parted by set size; each part's largest sets are at most this many times its smallest.
+SIZE_STEP = 1.5
+# Texts are handled in slices of about this many bytes, as their n-grams take many times as much memory.
+_SLICE_BYTES = 1 << 21
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -69,7 +74,7 @@ def join_similar(
     common = _commonness(narrow, gram_words)
 
     def sign(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "body"):
+        for batch in slices(batches, "body", _SLICE_BYTES):
             grams, row, counts, node = _sets(batch.column("body"), gram_words)
             filled = np.flatnonzero(counts)
             size = counts[filled]
@@ -103,7 +108,7 @@ def join_similar(
         roots = checkpoint(connected_components(roots.toDF("a", "b").union(links)))
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "body"):
+        for batch in slices(batches, "body", _SLICE_BYTES):
             _, _, counts, node = _sets(batch.column("body"), gram_words)
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(node), pa.array(counts)], [*batch.schema.names, "node", "n_shingles"])
 
@@ -158,9 +163,9 @@ def _commonness(documents: DataFrame, gram_words: int) -> Broadcast:
 
     def tally(batches):
         counts, turn = np.zeros(2**COUNT_BITS, np.int64), 0
-        for batch in slices(batches, "body"):
+        for batch in slices(batches, "body", _SLICE_BYTES):
             grams, _ = shingles(batch.column("body"), gram_words)
-            counts += np.bincount(_cell(grams), minlength=len(counts))
+            np.add.at(counts, _cell(grams), 1)
             turn = (turn + int(grams[:1].sum() % 64)) % 64
         yield rows((part, turn, cells) for part, cells in enumerate(counts.reshape(_COUNT_PARTS, -1)))
 
@@ -185,7 +190,12 @@ def _commonness(documents: DataFrame, gram_words: int) -> Broadcast:
 def _buckets(nodes: DataFrame, percent: int, part_rows: int, boundary: int | None) -> DataFrame:
     """Rows of ``bucket``, ``node`` and the bucket's number of ``parts``; sets that may be similar share a bucket."""
     reach = nodes.select("node", "size", "rare", F.expr(f"size - (size * {percent} + 99) div 100 + 1").cast("int").alias("places"))
-    lists = reach.select("node", "size", F.explode(F.slice("rare", F.lit(1), F.col("places"))).alias("bucket"))
+    # Similar sets have similar sizes, so a set is listed in its own part and in those that larger similar sets may be in.
+    part = lambda size: F.floor(F.log(size) / math.log(SIZE_STEP)).cast("int")
+    parts = F.sequence(part(F.col("size")), part(F.expr(f"size * 100 div {percent}")))
+    lists = reach.select("node", "size", "rare", "places", F.explode(parts).alias("part"))
+    lists = lists.select("node", "size", "part", F.explode(F.slice("rare", F.lit(1), F.col("places"))).alias("gram"))
+    lists = lists.select("node", "size", F.xxhash64("gram", "part").alias("bucket"))
     lists = checkpoint(_shared(lists))
     if boundary is None:
         boundary = _boundary(reach, lists, percent)
@@ -319,7 +329,7 @@ def _texts(documents: DataFrame, ends: DataFrame, gram_words: int) -> DataFrame:
     wanted = sketch.bitmap_of(ends.select("first"))
 
     def texts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "body"):
+        for batch in slices(batches, "body", _SLICE_BYTES):
             body = batch.column("body").filter(sketch.may_be_known(wanted.value, batch.column("doc")))
             yield pa.RecordBatch.from_arrays([pa.array(_sets(body, gram_words)[3]), body], ["node", "body"])
 
@@ -330,7 +340,7 @@ def _confirmed(texts: DataFrame, proposed: DataFrame, gram_words: int, percent:
     """The proposed links whose full sets are similar enough."""
 
     def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "text_a", 1 << 22):
+        for batch in slices(batches, "text_a", _SLICE_BYTES):
             sets = [shingles(batch.column(c), gram_words) for c in ("text_a", "text_b")]
             sizes = sum(np.bincount(row, minlength=batch.num_rows) for _, row in sets)
             (first, row), (second, other) = ((h ^ mix(r.astype(np.uint64) + np.uint64(1)), r) for h, r in sets)
