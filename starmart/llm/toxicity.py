@@ -3,17 +3,16 @@
 Both are Kneser-Ney models of words.  A word that a class has hardly seen is judged by its stem (its
 first bytes), namely by how many different words of the class begin with it, and a rare stem by how
 many do in both classes together, whose counts they share.  So unseen forms of an abusive word are
-recognised.  A text's score rests on the difference of its log-likelihoods divided by its length;
-words count only as far as they clearly favour one class, as a long text's many neutral words would
-otherwise drown the few that matter.
+recognised.  A text's score rests on its words' log-likelihood ratios: on their mean, and on the root of
+the mean of their cubes, in which the telling words of a long text are not drowned by its many neutral ones.
+Every word counts in both; how much each of the two counts is learnt.
 
 Counts come from every labelled training document, and all documents are scored by the same counts, so equal
 texts have equal scores.  The documents' halves are also counted apart: the curve from likelihoods to
 scores is fitted on training documents scored by the other half's counts, which do not know their label.
 
-A word's evidence is that of its stem plus what the word itself changes.  So both lie in one table of any
-size, which is joined once to the texts' words and stems, and a bitmap of the table's keys keeps all others
-from being shuffled.
+A word's evidence is that of its stem plus what the word itself changes.  Both lie in one table of hashed
+keys of limited size, which every task has, so texts are scored where they are read.
 """
 
 from __future__ import annotations
@@ -22,8 +21,10 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from starmart.llm import sketch
 from starmart.llm.frames import packed, unpacked
@@ -33,10 +34,10 @@ from starmart.sources.tables import read_table
 
 STEM_BYTES = 4
 DISCOUNT = 0.75
-# A word's log-likelihood ratio counts as far as it exceeds this.
-MARGIN = 2.5
-# Evidence is summed in whole steps of this size, so that sums do not depend on the order.
-STEP = 1e-6
+# The table of evidence has at least eight cells for each key, up to 2 ** CELL_BITS cells in all.
+CELL_BITS = 24
+# It is put together in so many parts.
+TABLE_PARTS = 16
 # The curve from likelihoods to scores is fitted on at most about this many training documents.
 CURVE_ROWS = 20_000
 THRESHOLD = 0.7
@@ -71,7 +72,9 @@ def _shortened(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def train(labelled: DataFrame) -> DataFrame:
-    """Evidence for the toxic class of stems, and what words add to their stems' (key, e0 to e2, by ``USES``).
+    """Evidence for the toxic class of stems, and what words add to their stems' (key, n, e0 to e2, by ``USES``).
+
+    ``n`` is the number of documents with the word, or with words of the stem, counted for each word.
 
     Learnt from rows of ``body`` (text) and ``part`` (0 to 3: half of the documents x 2 + ordinary).
     """
@@ -122,62 +125,69 @@ def train(labelled: DataFrame) -> DataFrame:
             by_stem.append(spare * stem)
             by_word.append(discounted(seen[use, k], whole) + F.col(f"stem_{use}_{k}") * (total + 0.5) / F.col("mass"))
         ratios |= {f"stem_{use}_{k}": by_stem[k] for k in (0, 1)}
-        words[f"e{use}"] = _beyond_margin(F.log(by_word[0]) - F.log(by_word[1]))
+        words[f"e{use}"] = F.log(by_word[0]) - F.log(by_word[1])
     stems = stems.select("stem", "mass", *[column.alias(c) for c, column in ratios.items()])
-    stems = stems.withColumns({f"s{u}": _beyond_margin(F.log(f"stem_{u}_0") - F.log(f"stem_{u}_1")) for u in range(len(USES))})
+    stems = stems.withColumns({f"s{u}": F.log(f"stem_{u}_0") - F.log(f"stem_{u}_1") for u in range(len(USES))})
     # A word found in one document alone is judged by its stem.
     added = [(F.col(f"e{u}") - F.col(f"s{u}")).alias(f"e{u}") for u in range(len(USES))]
-    own = counts.where(total > 1).join(stems, "stem").withColumns(words).select(F.col("word").alias("key"), *added)
-    shared = stems.select(F.col("stem").alias("key"), *[F.col(f"s{u}").alias(f"e{u}") for u in range(len(USES))])
-    return checkpoint(own.union(shared).where("e0 <> 0 or e1 <> 0 or e2 <> 0"))
+    own = counts.where(total > 1).join(stems, "stem").withColumns(words).select(F.col("word").alias("key"), total.alias("n"), *added)
+    shared = stems.select(F.col("stem").alias("key"), F.col("mass").alias("n"), *[F.col(f"s{u}").alias(f"e{u}") for u in range(len(USES))])
+    return checkpoint(own.union(shared))
+
+
+def evidence_table(evidence: DataFrame) -> Broadcast:
+    """The evidence as an array of ``USES`` x cells; a key's cell is given by its first bits.
+
+    Of keys that share a cell, the one with most documents fills it.
+    """
+    bits = min(max(16, 3 + evidence.count().bit_length()), CELL_BITS)
+    size, names = 2**bits // TABLE_PARTS, [f"e{use}" for use in range(len(USES))]
 
+    def fill(cells: pa.Table) -> pa.Table:
+        at, found = cells["cell"].to_numpy(), np.zeros((len(USES), size), np.float16)
+        found[:, at % size] = [cells[name].to_numpy() for name in names]
+        return pa.table({"part": pa.array(at[:1] // size, pa.int32()), "found": pa.array([found.tobytes()], pa.binary())})
 
-def _beyond_margin(ratio: Column) -> Column:
-    """In steps."""
-    return F.round(F.signum(ratio) * F.greatest(F.abs(ratio) - MARGIN, F.lit(0.0)) / STEP).cast("long")
+    cells = evidence.groupBy(F.shiftrightunsigned("key", 64 - bits).cast("int").alias("cell"))
+    cells = cells.agg(F.max_by(F.struct(*names), F.struct("n", "key")).alias("of")).select("cell", "of.*")
+    table = np.zeros((len(USES), TABLE_PARTS, size), np.float16)
+    for part, found in cells.groupBy(F.floor(F.col("cell") / size)).applyInArrow(fill, "part int, found binary").collect():
+        table[:, part] = np.frombuffer(bytes(found), np.float16).reshape(len(USES), size)
+    return evidence.sparkSession.sparkContext.broadcast(table.reshape(len(USES), -1))
 
 
-def differences(texts: DataFrame, evidence: DataFrame) -> DataFrame:
-    """Toxic minus ordinary log-likelihood, divided by the number of words: ``x`` by ``text`` and ``use``.
+def measure(texts: DataFrame, table: Broadcast) -> DataFrame:
+    """Add the mean of a text's log-likelihood ratios (``mean``) and the cube root of their cubes' mean (``cubic``).
 
-    ``texts`` has the columns text (a hash), use (whose counts judge it, see ``USES``) and body.  Texts without a key in the table of
-    evidence are left out; their difference is 0.
+    ``texts`` has the columns body and use (whose counts judge it, see ``USES``).  A text without words has 0 in both.
     """
-    evident = sketch.bitmap_of(evidence.select("key"))
 
-    def count(batches):
+    def judge(batches):
         for batch in slices(batches, "body"):
-            text, word, stem = _words(batch.column("body"))
-            keys, row = np.concatenate([word, stem]), np.tile(text.text_index(), 2)
-            at = np.flatnonzero(sketch.may_repeat(evident.value, mix(keys)))
-            at = at[np.lexsort((keys[at], row[at]))]
-            keys, row = keys[at], row[at]
-            new = np.ones(len(at), bool)
-            new[1:] = (row[1:] != row[:-1]) | (keys[1:] != keys[:-1])
-            first = np.flatnonzero(new)
-            times, row = np.diff(np.append(first, len(at))), row[first]
-            found = [batch.column(c).to_numpy()[row] for c in ("text", "use")] + [keys[first].view(np.int64), times, text.counts[row]]
-            yield pa.RecordBatch.from_arrays([pa.array(x) for x in found], ["text", "use", "key", "times", "length"])
-
-    counted = texts.select("text", "use", "body").mapInArrow(count, "text long, use int, key long, times long, length long")
-    # Copies of a text count once.
-    counted = counted.groupBy("text", "use", "key").agg(F.first("times").alias("times"), F.first("length").alias("length"))
-    by_use = F.get(F.array(*[F.col(f"e{use}") for use in range(len(USES))]), F.col("use"))
-    judged = counted.join(evidence, "key").groupBy("text", "use")
-    return judged.agg((F.sum(by_use * F.col("times")) * STEP / F.first("length")).alias("x"))
-
-
-def fit_curve(x: np.ndarray, y: np.ndarray) -> tuple[float, float]:
-    """Slope and offset of a logistic curve by Newton's method; both classes weigh the same."""
+            text, *keys = _words(batch.column("body"))
+            row, evidence = text.text_index(), table.value
+            shift = np.uint64(65 - evidence.shape[1].bit_length())
+            use = batch.column("use").to_numpy()[row]
+            ratios = sum(evidence[use, (key >> shift).astype(np.int64)].astype(float) for key in keys)
+            mean, cubes = (np.bincount(row, x, batch.num_rows) / np.maximum(text.counts, 1) for x in (ratios, ratios**3))
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(mean), pa.array(np.cbrt(cubes))], [*batch.schema.names, "mean", "cubic"])
+
+    return texts.mapInArrow(judge, StructType([*texts.schema, *StructType.fromDDL("mean double, cubic double")]))
+
+
+def fit_curve(x: np.ndarray, y: np.ndarray) -> tuple[np.ndarray, float]:
+    """Slopes (one for each row of ``x``) and offset of a logistic curve by Newton's method; both classes weigh the same."""
     weight = np.where(y == 1, 0.5 / max(y.sum(), 1), 0.5 / max((1 - y).sum(), 1))
-    scale = x.std() or 1.0
-    design = np.stack([x / scale, np.ones(len(x))])
-    b = np.zeros(2)
+    scale = x.std(axis=1)
+    scale[scale == 0] = 1.0
+    design = np.vstack([x / scale[:, None], np.ones(len(y))])
+    b = np.zeros(len(design))
+    held = np.append(np.ones(len(x)), 0)
     for _ in range(30):
         p = 1 / (1 + np.exp(-(b @ design)))
-        slope = design @ (weight * (y - p)) - 1e-3 * b * [1, 0]
-        b += np.linalg.solve((design * weight * p * (1 - p)) @ design.T + 1e-3 * np.eye(2), slope)
-    return b[0] / scale, b[1]
+        slope = design @ (weight * (y - p)) - 1e-3 * b * held
+        b += np.linalg.solve((design * weight * p * (1 - p)) @ design.T + 1e-3 * np.eye(len(b)), slope)
+    return b[:-1] / scale, b[-1]
 
 
 def score(
@@ -205,15 +215,15 @@ def score(
     added = {"held_out": F.col("fold") == HELD_OUT, "score": F.lit(0.0), "predicted": F.lit(0)}
     if len(classes) < 2:
         return unpacked(rows, documents.columns, **{text_column: F.col("body")}, **added)
-    rows = rows.withColumn("text", F.xxhash64("body"))
+    table = evidence_table(train(labelled))
     other_half = (1 - F.floor(F.col("part") / 2)).cast("int")
-    sample = checkpoint(labelled.where("whole").select(F.xxhash64("body").alias("text"), other_half.alias("use"), "body", "part"))
-    every = rows.where("body is not null").select("text", F.lit(len(USES) - 1).alias("use"), "body")
-    found = checkpoint(differences(every.union(sample.drop("part")), train(labelled)))
-    drawn = sample.join(found, ["text", "use"], "left").select(F.coalesce("x", F.lit(0.0)).alias("x"), "part").orderBy("x", "part").toArrow()
-    slope, offset = fit_curve(drawn["x"].to_numpy(), (drawn["part"].to_numpy() % 2 == 0).astype(float))
-    out = rows.join(found.where(F.col("use") == len(USES) - 1).drop("use"), "text", "left").withColumn("x", F.coalesce("x", F.lit(0.0)))
-    added["score"] = 1 / (1 + F.exp(-(F.lit(float(slope)) * F.col("x") + F.lit(float(offset)))))
+    sample = measure(labelled.where("whole").select("body", other_half.alias("use"), "part"), table)
+    drawn = sample.select("mean", "cubic", "part").orderBy("mean", "cubic", "part").toArrow()
+    measures = np.stack([drawn[name].to_numpy() for name in ("mean", "cubic")])
+    slopes, offset = fit_curve(measures, (drawn["part"].to_numpy() % 2 == 0).astype(float))
+    out = measure(rows.withColumn("use", F.lit(len(USES) - 1)), table)
+    likelihood = F.lit(float(slopes[0])) * F.col("mean") + F.lit(float(slopes[1])) * F.col("cubic") + F.lit(float(offset))
+    added["score"] = 1 / (1 + F.exp(-likelihood))
     added["predicted"] = F.when(added["score"] >= threshold, 1).otherwise(0)
     return unpacked(out, documents.columns, **{text_column: F.col("body")}, **added)
 

@@ -311,7 +311,20 @@ def test_a_large_vocabulary_keeps_its_neutral_words(spark):
     scored = toxicity.score(spark.createDataFrame(rows, "doc_id long, text string"), spark.createDataFrame(labels, "doc_id long, toxic int"))
     scores = {r.doc_id: r.score for r in scored.where("held_out or doc_id = 2500").drop("text").collect()}
     none = scores.pop(2500)
-    assert {s for doc, s in scores.items() if 2400 <= doc < 2500} == {none}
+    # Judged by its stem it would score above 0.9; its own slight ratio moves the score a little.
+    (neutral,) = {s for doc, s in scores.items() if 2400 <= doc < 2500}
+    assert abs(neutral - none) < 0.1
+
+
+def test_many_mildly_telling_words_make_a_text_toxic(spark):
+    draw = random.Random(4)
+    # Made up for the test: no word is more than three times as common in one class as in the other.
+    words = ["".join(draw.choices("abcdefgh", k=7)) for _ in range(100)]
+    toxic = lambda doc: doc % 2
+    rows = [(doc, " ".join(draw.choices(words, [3 if i % 2 == toxic(doc) else 1 for i in range(100)], k=60))) for doc in range(900)]
+    labels = spark.createDataFrame([(doc, toxic(doc)) for doc, _ in rows], "doc_id long, toxic int")
+    scored = toxicity.score(spark.createDataFrame(rows, "doc_id long, text string"), labels).where("held_out").collect()
+    assert np.mean([(r.score > 0.5) == toxic(r.doc_id) for r in scored]) > 0.95
 
 
 def test_empty_tables(spark):
