@@ -34,6 +34,8 @@ CUSTOMER_DEFAULTS = {"city": "Unknown", "email": "not_provided@mail.com"}
 
 PRICE_CAP_QUANTILE = 0.99
 IQR_MULTIPLIER = 3.0
+# Rows that one task compares for copies.
+ROWS_PER_PARTITION = 250_000
 
 
 def _col(c: Column | str) -> Column:
@@ -41,8 +43,13 @@ def _col(c: Column | str) -> Column:
 
 
 def dedup_rows(df: DataFrame) -> DataFrame:
-    """Keep one of each set of rows equal in every column (NULL equals NULL)."""
-    return df.dropDuplicates()
+    """Keep one of each set of rows equal in every column (NULL equals NULL).
+
+    Rows are dealt out by their content first, about ``ROWS_PER_PARTITION`` to a task.  Compared where they are read,
+    they would all be held in the memory of the few tasks that read large files, and spill.
+    """
+    parts = 1 + df.count() // ROWS_PER_PARTITION
+    return df.repartition(parts, *df.columns).dropDuplicates()
 
 
 def fill_constant(df: DataFrame, values: Mapping[str, object]) -> DataFrame:

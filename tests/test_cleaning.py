@@ -78,3 +78,11 @@ def test_clean_products_caps_after_imputation(spark):
     cap = float(np.quantile([10, 20, 30, 40, 999999, 30, 30], 0.99))
     assert out["P5"] == 30.0 and out["P6"] == 30.0 and out["P4"] == pytest.approx(cap)
     assert all(v <= cap for v in out.values())
+
+
+def test_copies_are_compared_in_tasks_of_limited_size(spark, monkeypatch):
+    monkeypatch.setattr(ops, "ROWS_PER_PARTITION", 10)
+    rows = [(i % 80, None if i % 80 < 40 else "x") for i in range(160)]
+    kept = ops.dedup_rows(spark.createDataFrame(rows, "a int, b string"))
+    assert kept.rdd.getNumPartitions() == 17
+    assert sorted(kept.collect()) == sorted(set(rows), key=lambda r: r[0])
