@@ -12,6 +12,9 @@ from pyspark.sql.types import StructType
 
 _TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
+# Fields may hold line breaks, so one task reads a file as a whole; no file has more rows than this.
+ROWS_PER_FILE = 250_000
+
 _COMMON = {
     "header": "true",
     "sep": ",",
@@ -50,6 +53,7 @@ def csv_sink(df: DataFrame, path: str) -> str:
         .options(**_COMMON)
         .option("quoteAll", "false")
         .option("emptyValue", '""')
+        .option("maxRecordsPerFile", ROWS_PER_FILE)
         .csv(path)
     )
     return path
