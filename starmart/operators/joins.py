@@ -36,11 +36,12 @@ def analytical_view(
     """Cleaned sales with customer, product, region and calendar attributes: 23 columns.
 
     NULL keys match nothing, and a sale without a matching dimension row keeps NULLs there.
+    The dimensions that grow come first: their joins may shuffle the sales, which are narrow until then.
     """
-    view = left_join_dimension(sales, region, "region_id", VIEW_REGION_COLUMNS)
-    view = left_join_dimension(view, calendar, "date_id", VIEW_DATE_COLUMNS, broadcast=True)
+    view = left_join_dimension(sales, customers, "customer_id", VIEW_CUSTOMER_COLUMNS)
     view = left_join_dimension(view, products, "product_id", VIEW_PRODUCT_COLUMNS)
-    view = left_join_dimension(view, customers, "customer_id", VIEW_CUSTOMER_COLUMNS)
+    view = left_join_dimension(view, region, "region_id", VIEW_REGION_COLUMNS)
+    view = left_join_dimension(view, calendar, "date_id", VIEW_DATE_COLUMNS, broadcast=True)
     return view.select(
         *sales.columns,
         *VIEW_CUSTOMER_COLUMNS,

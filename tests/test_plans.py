@@ -4,7 +4,7 @@ import pytest
 
 from starmart.operators.joins import analytical_view
 from starmart.plans import forecast, kpis, reports
-from starmart.plans.star import prepared_view
+from starmart.plans.star import calendar, prepared_view
 from starmart.sources.tables import load_raw_star
 
 
@@ -22,7 +22,6 @@ def test_reports_run_without_python_udfs_and_prune_columns(spark, small_dir):
 def test_view_broadcasts_only_fixed_size_dimensions(spark, small_dir):
     view = prepared_view(spark, small_dir)
     raw = load_raw_star(spark, small_dir)
-    from starmart.plans.star import calendar
     from starmart.operators.cleaning import clean_region
 
     plan = analytical_view(raw.sales, raw.customers, raw.products, clean_region(raw.region), calendar(spark))
@@ -31,6 +30,15 @@ def test_view_broadcasts_only_fixed_size_dimensions(spark, small_dir):
     assert view.count() > 0
 
 
+def test_growing_dimensions_meet_the_narrow_sales(spark, small_dir):
+    raw = load_raw_star(spark, small_dir)
+    plan = analytical_view(raw.sales, raw.customers, raw.products, raw.region, calendar(spark))
+    joins = [line for line in plan._jdf.queryExecution().optimizedPlan().toString().splitlines() if "Join LeftOuter" in line]
+    # The last join shown is the first one done.
+    keys = [next(key for key in ("customer_id", "product_id", "region_id", "date_id") if key in line) for line in reversed(joins)]
+    assert keys == ["customer_id", "product_id", "region_id", "date_id"]
+
+
 def test_filters_reach_the_parquet_scan(spark, small_dir):
     sales = load_raw_star(spark, small_dir).sales
     plan = _plan(sales.where("region_id = 'R01'").select("sale_id"))
