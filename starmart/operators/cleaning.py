@@ -141,18 +141,20 @@ def recompute_amount(sales: DataFrame, products: DataFrame) -> DataFrame:
     return present.unionByName(rebuilt)
 
 
+def _quartile_fence(df: DataFrame, col: str, k: float, approximate: bool = False) -> dict:
+    """q1, q3, iqr and fence = q3 + k x iqr; all None without values."""
+    quartiles = approx_quantile_values if approximate else exact_quantile_values
+    q1, q3 = quartiles(df, col, [0.25, 0.75])
+    if q1 is None:
+        return {"q1": None, "q3": None, "iqr": None, "fence": None}
+    return {"q1": q1, "q3": q3, "iqr": q3 - q1, "fence": q3 + k * (q3 - q1)}
+
+
 def iqr_fence_values(df: DataFrame, col: str, k: float = IQR_MULTIPLIER, approximate: bool = False) -> dict:
     """q1, q3, iqr, fence = q3 + k x iqr, and the count of values strictly above the fence."""
-    if approximate:
-        q1, q3 = approx_quantile_values(df, col, [0.25, 0.75])
-    else:
-        q1, q3 = exact_quantile_values(df, col, [0.25, 0.75])
-    if q1 is None:
-        return {"q1": None, "q3": None, "iqr": None, "fence": None, "outliers": 0}
-    iqr = q3 - q1
-    fence = q3 + k * iqr
-    outliers = df.where(F.col(col) > F.lit(fence)).count()
-    return {"q1": q1, "q3": q3, "iqr": iqr, "fence": fence, "outliers": outliers}
+    found = _quartile_fence(df, col, k, approximate)
+    fence = found["fence"]
+    return {**found, "outliers": 0 if fence is None else df.where(F.col(col) > F.lit(fence)).count()}
 
 
 def iqr_fence(df: DataFrame, col: str, k: float = IQR_MULTIPLIER, approximate: bool = False) -> DataFrame:
@@ -166,7 +168,7 @@ def iqr_fence(df: DataFrame, col: str, k: float = IQR_MULTIPLIER, approximate: b
 
 def cap_iqr(df: DataFrame, col: str, k: float = IQR_MULTIPLIER) -> DataFrame:
     """Lower values above the upper fence q3 + k x iqr to the fence; there is no lower fence."""
-    return cap_at(df, col, iqr_fence_values(df, col, k)["fence"])
+    return cap_at(df, col, _quartile_fence(df, col, k)["fence"])
 
 
 def clean_region(region: DataFrame) -> DataFrame:

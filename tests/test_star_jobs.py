@@ -1,8 +1,10 @@
 """Jobs over the prepared star: new files count at once, and segments hold together."""
 
+import os
+
 from pyspark.sql import functions as F
 
-from starmart.plans import kpis, segmentation
+from starmart.plans import kpis, segmentation, star
 
 
 def test_appended_sales_count_in_the_next_query(spark, small_dir, tmp_path):
@@ -25,3 +27,8 @@ def test_every_buyer_has_one_named_segment_and_the_report_sums_them_up(spark, sm
     report = {r[0]: r for r in segmentation.segment_report(spark, small_dir).collect()}
     for name in names.values():
         assert sum(r.segment == name for r in rows) in list(report[name])
+
+
+def test_cleaning_writes_sales_only_distinct_and_clean(spark, small_dir, tmp_path):
+    star.clean_star(spark, small_dir, str(tmp_path / "clean"), str(tmp_path / "stages"))
+    assert os.listdir(tmp_path / "stages") == ["sales_distinct.parquet"]
