@@ -5,6 +5,7 @@ import os
 from pyspark.sql import functions as F
 
 from starmart.plans import kpis, segmentation, star
+from starmart.sources.tables import write_table
 
 
 def test_appended_sales_count_in_the_next_query(spark, small_dir, tmp_path):
@@ -32,3 +33,9 @@ def test_every_buyer_has_one_named_segment_and_the_report_sums_them_up(spark, sm
 def test_cleaning_writes_sales_only_distinct_and_clean(spark, small_dir, tmp_path):
     star.clean_star(spark, small_dir, str(tmp_path / "clean"), str(tmp_path / "stages"))
     assert os.listdir(tmp_path / "stages") == ["sales_distinct.parquet"]
+
+
+def test_written_tables_are_well_compressed(spark, tmp_path):
+    write_table(spark.range(10), str(tmp_path), "numbers")
+    parts = [name for name in os.listdir(tmp_path / "numbers.parquet") if name.startswith("part-")]
+    assert parts and all(name.endswith(".zstd.parquet") for name in parts)
