@@ -38,6 +38,8 @@ DISCOUNT = 0.75
 CELL_BITS = 24
 # It is put together in so many parts.
 TABLE_PARTS = 16
+# Texts are handled in runs of about this many bytes; a word takes many times its own size in working arrays.
+SLICE_BYTES = 1 << 21
 # The curve from likelihoods to scores is fitted on at most about this many training documents.
 CURVE_ROWS = 20_000
 THRESHOLD = 0.7
@@ -60,7 +62,7 @@ def _words(column: pa.Array) -> tuple[Words, np.ndarray, np.ndarray]:
 
 def _shortened(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Leave one of each word in ``body``, as training counts documents; rows with ``whole`` keep all their words."""
-    for batch in slices(batches, "body"):
+    for batch in slices(batches, "body", SLICE_BYTES):
         text = Words(batch.column("body"), NOT_ALPHANUMERIC, lower=True)
         row, words = text.text_index(), text.hashes()
         order = np.lexsort((words, row))
@@ -81,7 +83,7 @@ def train(labelled: DataFrame) -> DataFrame:
 
     def tally(batches):
         """In how many documents of each part a word occurs."""
-        for batch in slices(batches, "body"):
+        for batch in slices(batches, "body", SLICE_BYTES):
             text, words, stems = _words(batch.column("body"))
             distinct, first, at = np.unique(words, return_index=True, return_inverse=True)
             pairs = np.unique(text.text_index() * np.int64(len(distinct) + 1) + at)
@@ -163,7 +165,7 @@ def measure(texts: DataFrame, table: Broadcast) -> DataFrame:
     """
 
     def judge(batches):
-        for batch in slices(batches, "body"):
+        for batch in slices(batches, "body", SLICE_BYTES):
             text, *keys = _words(batch.column("body"))
             row, evidence = text.text_index(), table.value
             shift = np.uint64(65 - evidence.shape[1].bit_length())

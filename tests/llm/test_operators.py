@@ -7,11 +7,13 @@ import math
 import os
 import random
 import re
+import tracemalloc
 import zlib
 from collections import Counter, defaultdict
 from fractions import Fraction
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -316,6 +318,17 @@ def test_a_large_vocabulary_keeps_its_neutral_words(spark):
     assert abs(neutral - none) < 0.1
 
 
+def test_long_batches_of_texts_take_little_memory():
+    # Made up for the test: 16 MB of text in one batch.
+    batch = pa.record_batch({"body": ["abcde fghij klmno pqrst " * 175] * 4000, "whole": [True] * 4000})
+    tracemalloc.start()
+    try:
+        assert sum(part.num_rows for part in toxicity._shortened([batch])) == 4000
+        assert tracemalloc.get_traced_memory()[1] < 80e6
+    finally:
+        tracemalloc.stop()
+
+
 def test_many_mildly_telling_words_make_a_text_toxic(spark):
     draw = random.Random(4)
     # Made up for the test: no word is more than three times as common in one class as in the other.
