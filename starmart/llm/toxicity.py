@@ -38,8 +38,6 @@ DISCOUNT = 0.75
 CELL_BITS = 24
 # It is put together in so many parts.
 TABLE_PARTS = 16
-# Texts are handled in runs of about this many bytes; a word takes many times its own size in working arrays.
-SLICE_BYTES = 1 << 21
 # The curve from likelihoods to scores is fitted on at most about this many training documents.
 CURVE_ROWS = 20_000
 THRESHOLD = 0.7
@@ -62,7 +60,7 @@ def _words(column: pa.Array) -> tuple[Words, np.ndarray, np.ndarray]:
 
 def _shortened(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Leave one of each word in ``body``, as training counts documents; rows with ``whole`` keep all their words."""
-    for batch in slices(batches, "body", SLICE_BYTES):
+    for batch in slices(batches, "body"):
         text = Words(batch.column("body"), NOT_ALPHANUMERIC, lower=True)
         row, words = text.text_index(), text.hashes()
         order = np.lexsort((words, row))
@@ -83,7 +81,7 @@ def train(labelled: DataFrame) -> DataFrame:
 
     def tally(batches):
         """In how many documents of each part a word occurs."""
-        for batch in slices(batches, "body", SLICE_BYTES):
+        for batch in slices(batches, "body"):
             text, words, stems = _words(batch.column("body"))
             distinct, first, at = np.unique(words, return_index=True, return_inverse=True)
             pairs = np.unique(text.text_index() * np.int64(len(distinct) + 1) + at)
@@ -137,7 +135,7 @@ def train(labelled: DataFrame) -> DataFrame:
     return checkpoint(own.union(shared))
 
 
-def evidence_table(evidence: DataFrame) -> Broadcast:
+def evidence_table(evidence: DataFrame) -> np.ndarray:
     """The evidence as an array of ``USES`` x cells; a key's cell is given by its first bits.
 
     Of keys that share a cell, the one with most documents fills it.
@@ -155,17 +153,17 @@ def evidence_table(evidence: DataFrame) -> Broadcast:
     table = np.zeros((len(USES), TABLE_PARTS, size), np.float16)
     for part, found in cells.groupBy(F.floor(F.col("cell") / size)).applyInArrow(fill, "part int, found binary").collect():
         table[:, part] = np.frombuffer(bytes(found), np.float16).reshape(len(USES), size)
-    return evidence.sparkSession.sparkContext.broadcast(table.reshape(len(USES), -1))
+    return table.reshape(len(USES), -1)
 
 
 def measure(texts: DataFrame, table: Broadcast) -> DataFrame:
     """Add the mean of a text's log-likelihood ratios (``mean``) and the cube root of their cubes' mean (``cubic``).
 
-    ``texts`` has the columns body and use (whose counts judge it, see ``USES``).  A text without words has 0 in both.
+    ``texts`` has the columns body and use (the row of ``table`` that judges it).  A text without words has 0 in both.
     """
 
     def judge(batches):
-        for batch in slices(batches, "body", SLICE_BYTES):
+        for batch in slices(batches, "body"):
             text, *keys = _words(batch.column("body"))
             row, evidence = text.text_index(), table.value
             shift = np.uint64(65 - evidence.shape[1].bit_length())
@@ -217,13 +215,16 @@ def score(
     added = {"held_out": F.col("fold") == HELD_OUT, "score": F.lit(0.0), "predicted": F.lit(0)}
     if len(classes) < 2:
         return unpacked(rows, documents.columns, **{text_column: F.col("body")}, **added)
-    table = evidence_table(train(labelled))
+    # Tasks get only the rows they use: the halves' evidence for the curve, that of all documents for the scores.
+    table, context = evidence_table(train(labelled)), documents.sparkSession.sparkContext
+    halves, whole = context.broadcast(table[:-1]), context.broadcast(table[-1:])
     other_half = (1 - F.floor(F.col("part") / 2)).cast("int")
-    sample = measure(labelled.where("whole").select("body", other_half.alias("use"), "part"), table)
+    sample = measure(labelled.where("whole").select("body", other_half.alias("use"), "part"), halves)
     drawn = sample.select("mean", "cubic", "part").orderBy("mean", "cubic", "part").toArrow()
     measures = np.stack([drawn[name].to_numpy() for name in ("mean", "cubic")])
     slopes, offset = fit_curve(measures, (drawn["part"].to_numpy() % 2 == 0).astype(float))
-    out = measure(rows.withColumn("use", F.lit(len(USES) - 1)), table)
+    halves.unpersist()
+    out = measure(rows.withColumn("use", F.lit(0)), whole)
     likelihood = F.lit(float(slopes[0])) * F.col("mean") + F.lit(float(slopes[1])) * F.col("cubic") + F.lit(float(offset))
     added["score"] = 1 / (1 + F.exp(-likelihood))
     added["predicted"] = F.when(added["score"] >= threshold, 1).otherwise(0)

@@ -14,7 +14,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 # Texts are handled in runs of rows of about this many bytes (one longer text is taken alone).
-SLICE_BYTES = 1 << 23
+# Words take many times their own size in working arrays, which every task of an executor has.
+SLICE_BYTES = 1 << 21
 
 WHITE_SPACE = bytes([0x20, *range(0x09, 0x0E)])
 # ASCII other than digits and lower-case letters; upper-case letters are lowered first.
