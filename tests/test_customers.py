@@ -79,6 +79,15 @@ def test_related_products_equal_all_pairs(spark, basket_rows):
     assert {tuple(r) for r in got.collect()} == expected
 
 
+def test_buyers_of_everything_leave_few_pairs(spark):
+    # Six made-up buyers of all 60 products: 1,770 pairs of products, each with six common buyers.
+    bought = spark.createDataFrame([(f"C{c}", f"P{p:02}") for c in range(6) for p in range(60)], "customer_id string, product_id string")
+    items = spark.createDataFrame([(f"P{p:02}", 6, p % 2, p // 2) for p in range(60)], "product_id string, buyers long, block int, number int")
+    rows = relations._closest_in_blocks(bought, items, 2, 3, 5).collect()
+    assert len(rows) == 60 * 2 * 3
+    assert {(r.shared_buyers, r.similarity) for r in rows} == {(6, 1.0)}
+
+
 def edits(a, b):
     """Levenshtein distance."""
     row = list(range(len(b) + 1))
