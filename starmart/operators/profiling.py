@@ -3,32 +3,38 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.numeric import round_half_even
+from starmart.operators.cleaning import dedup_rows
 
 
-def column_profile(name: str, df: DataFrame) -> DataFrame:
-    """Per column: rows, NULLs, distinct non-NULL values, and the table's exact-duplicate rows.
+def column_counts(df: DataFrame) -> DataFrame:
+    """Per column: its name, rows, NULLs and distinct non-NULL values.
 
-    One aggregation computes every column's counts; the duplicate count needs a second,
-    row-level distinct.
+    Each column is read and grouped by itself, so a row is not copied once per column, and only distinct values are shuffled.
     """
-    aggs = [F.count(F.lit(1)).alias("_rows")]
-    for c in df.columns:
-        aggs.append(F.count_if(F.col(c).isNull()).alias(f"n_{c}"))
-        aggs.append(F.count_distinct(F.col(c)).alias(f"d_{c}"))
-    row = df.agg(*aggs).first()
-    distinct_rows = df.dropDuplicates().count()
-    spark = df.sparkSession
-    rows = [
-        (name, c, row["_rows"], row[f"n_{c}"], row[f"d_{c}"], row["_rows"] - distinct_rows)
+    counted = [
+        df.groupBy(df[c].alias("value")).agg(F.count(F.lit(1)).alias("n")).agg(
+            F.lit(c).alias("column_name"),
+            F.coalesce(F.sum("n"), F.lit(0)).alias("rows"),
+            F.coalesce(F.sum(F.when(F.col("value").isNull(), F.col("n"))), F.lit(0)).alias("nulls"),
+            F.count("value").alias("distinct_values"),
+        )
         for c in df.columns
     ]
-    return spark.createDataFrame(
-        rows,
+    return reduce(DataFrame.unionAll, counted)
+
+
+def column_profile(name: str, df: DataFrame) -> DataFrame:
+    """:func:`column_counts`, and the table's exact-duplicate rows, which need a row-level distinct."""
+    counts = column_counts(df).collect()
+    distinct_rows = dedup_rows(df).count()
+    return df.sparkSession.createDataFrame(
+        [(name, *r, r["rows"] - distinct_rows) for r in counts],
         "table_name string, column_name string, rows bigint, nulls bigint, distinct_values bigint, duplicate_rows bigint",
     )
 

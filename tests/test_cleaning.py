@@ -2,6 +2,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from starmart.operators import cleaning as ops
+from starmart.operators import profiling
 
 
 def test_dedup_treats_null_as_equal(spark):
@@ -86,3 +87,12 @@ def test_copies_are_compared_in_tasks_of_limited_size(spark, monkeypatch):
     kept = ops.dedup_rows(spark.createDataFrame(rows, "a int, b string"))
     assert kept.rdd.getNumPartitions() == 17
     assert sorted(kept.collect()) == sorted(set(rows), key=lambda r: r[0])
+
+
+def test_columns_are_counted_without_copying_rows(spark):
+    rows = spark.createDataFrame([("a", 0.0), ("b", -0.0), ("a", float("nan")), (None, float("nan")), ("a", 0.0)], "word string, number double")
+    counts = profiling.column_counts(rows)
+    assert "Expand" not in counts._jdf.queryExecution().executedPlan().toString()
+    assert [tuple(r) for r in counts.collect()] == [("word", 5, 1, 2), ("number", 5, 0, 2)]
+    assert [r.duplicate_rows for r in profiling.column_profile("rows", rows).collect()] == [1, 1]
+    assert [tuple(r)[1:] for r in profiling.column_counts(rows.limit(0)).collect()] == [(0, 0, 0), (0, 0, 0)]
