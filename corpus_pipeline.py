@@ -3,7 +3,7 @@
 Each stage takes (spark, documents, folder of tables) and returns the documents it leaves, with
 their columns; the last returns the pieces of packed sequences.  ``run`` writes each stage's result
 as Parquet in the shared checkpoint folder and reads it again, so a stage never repeats the work of
-earlier ones.
+earlier ones.  Stages set the session to hand texts to Python workers in small batches.
 """
 
 from __future__ import annotations
@@ -15,6 +15,9 @@ from starmart.llm import decontamination, near_dedup, packing, substring_dedup,
 from starmart.operators.materialize import checkpoint
 from starmart.sources.tables import read_table
 
+# By default a batch has 10,000 documents, which Spark and the Python workers hold several times over.
+BATCH_BYTES = 4 << 20
+
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Leave out documents that the toxicity models reject."""
@@ -45,6 +48,7 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 
 def _packed(docs: DataFrame) -> DataFrame:
     """Id, text, and all other columns as one, so that no operator's results clash with them."""
+    docs.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
     others = [F.col(f"`{c}`") for c in docs.columns if c not in ("doc_id", "text")]
     return docs.select("doc_id", "text", F.struct(*others).alias("other"))
 

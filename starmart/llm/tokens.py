@@ -15,7 +15,8 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 # A space between two characters that are no spaces always begins a new pre-token, so texts
 # without neighbouring spaces split there into words that are encoded on their own.
 _NEIGHBOURS = re.compile(r"\s\s")
-_REMEMBERED = 1 << 19
+# A Python worker keeps the words it remembers for as long as it lives, also while it does other work.
+_REMEMBERED = 1 << 16
 # The vocabulary's only special token; its text stands for one id, wherever it occurs.
 SPECIAL, SPECIAL_ID = "<|endoftext|>", np.array([50256], "<u4").tobytes()
 

@@ -177,6 +177,12 @@ def test_token_ids_are_those_of_the_vocabulary_file():
         assert list(np.frombuffer(token_counts.tokenizer().ids(text), "<u4")) == plain.encode(text, add_special_tokens=False).ids
 
 
+def test_few_words_are_remembered():
+    encoder = token_counts.tokenizer()
+    encoder.ids(" ".join(f"w{i}" for i in range(100_000)))
+    assert len(encoder.spaced) <= 1 << 16
+
+
 def test_token_counts_follow_any_edits():
     encode = token_counts.tokenizer().ids
     count = lambda text: len(encode(text)) // 4

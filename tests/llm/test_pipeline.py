@@ -2,6 +2,7 @@
 
 import random
 
+import pyarrow as pa
 import pytest
 
 import corpus_pipeline
@@ -59,3 +60,14 @@ def test_empty_tables(spark, folder, tmp_path):
     for table in ("documents", "labels", "benchmark"):
         spark.read.parquet(f"{folder[0]}/{table}.parquet").limit(0).write.parquet(f"{tmp_path}/{table}.parquet")
     assert not corpus_pipeline.run(spark, str(tmp_path)).collect()
+
+
+def test_texts_reach_python_in_small_batches(spark):
+    docs = spark.range(0, 2000, 1, 1).selectExpr("id AS doc_id", "repeat('some words ', 1000) AS text", "11000L AS n_chars")
+
+    def sizes(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_pydict({"size": [batch.nbytes]})
+
+    found = corpus_pipeline._packed(docs).mapInArrow(sizes, "size long").collect()
+    assert max(r.size for r in found) < 2 * corpus_pipeline.BATCH_BYTES
