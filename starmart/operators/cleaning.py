@@ -34,7 +34,7 @@ CUSTOMER_DEFAULTS = {"city": "Unknown", "email": "not_provided@mail.com"}
 
 PRICE_CAP_QUANTILE = 0.99
 IQR_MULTIPLIER = 3.0
-# Rows that one task compares for copies.
+# Rows that one task compares or groups.
 ROWS_PER_PARTITION = 250_000
 
 
@@ -42,14 +42,17 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def dedup_rows(df: DataFrame) -> DataFrame:
-    """Keep one of each set of rows equal in every column (NULL equals NULL).
+def dealt_by(df: DataFrame, *columns: str) -> DataFrame:
+    """The rows, those equal in ``columns`` in one task, which gets about ``ROWS_PER_PARTITION``.
 
-    Rows are dealt out by their content first, about ``ROWS_PER_PARTITION`` to a task.  Compared where they are read,
-    they would all be held in the memory of the few tasks that read large files, and spill.
+    Grouped where they are read, rows would all be held in the memory of the few tasks that read large files, and spill.
     """
-    parts = 1 + df.count() // ROWS_PER_PARTITION
-    return df.repartition(parts, *df.columns).dropDuplicates()
+    return df.repartition(1 + df.count() // ROWS_PER_PARTITION, *columns)
+
+
+def dedup_rows(df: DataFrame) -> DataFrame:
+    """Keep one of each set of rows equal in every column (NULL equals NULL)."""
+    return dealt_by(df, *df.columns).dropDuplicates()
 
 
 def fill_constant(df: DataFrame, values: Mapping[str, object]) -> DataFrame:

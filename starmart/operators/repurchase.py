@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.dates import date_from_key
+from starmart.operators.cleaning import dealt_by
 from starmart.operators.materialize import checkpoint
 
 # A model learns from this many quarters before the one it scores.
@@ -49,7 +50,7 @@ def repurchase_scores(sales: DataFrame, as_ofs: list[dt.date], known_until: dt.d
             (F.count_if(~before & (day < F.lit(_quarters_before(cut, -1)))) > 0).alias("bought"),
         )
 
-    states = dated.groupBy("customer_id").agg(F.array(*map(at, cuts)).alias("states"))
+    states = dealt_by(dated, "customer_id").groupBy("customer_id").agg(F.array(*map(at, cuts)).alias("states"))
     states = states.select("customer_id", F.inline("states")).where("since_last is not null")
     states = checkpoint(VectorAssembler(inputCols=FEATURES, outputCol="features").transform(states).select("customer_id", "as_of", "features", "bought"))
 

@@ -2,6 +2,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
+from starmart.operators import cleaning, repurchase
 from starmart.operators.repurchase import repurchase_scores
 from starmart.plans import customers
 from starmart.sources.tables import load_raw_star
@@ -46,3 +47,12 @@ def test_odd_rows_and_an_empty_table(spark):
     once = spark.createDataFrame([("C1", 20240105), ("C2", 20240930)], "customer_id string, date_id int")
     assert {(r.customer_id, r.score) for r in repurchase_scores(once, [AS_OF], LAST).collect()} == {("C1", 0.0), ("C2", 0.0)}
     assert not repurchase_scores(sales.limit(0), [AS_OF], LAST).collect()
+
+
+def test_customers_are_grouped_in_tasks_of_limited_size(spark, monkeypatch):
+    grouped = []
+    monkeypatch.setattr(cleaning, "ROWS_PER_PARTITION", 50)
+    monkeypatch.setattr(repurchase, "checkpoint", lambda df: grouped.append(df) or df)
+    sales = spark.range(1000).selectExpr("concat('C', id % 500) AS customer_id", "20240105 AS date_id")
+    assert repurchase_scores(sales, [AS_OF], LAST).count() == 500
+    assert grouped[0].select(F.spark_partition_id().alias("task")).distinct().count() > 10
