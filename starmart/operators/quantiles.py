@@ -68,8 +68,23 @@ def exact_quantiles(df: DataFrame, value: str | Column, probs: Sequence[float],
 
 
 def exact_quantile_values(df: DataFrame, value: str | Column, probs: Sequence[float]) -> list[float | None]:
-    """Whole-table exact quantiles as Python floats (None when there are no values)."""
-    rows = {r["p"]: r["value"] for r in exact_quantiles(df, value, probs).collect()}
+    """Whole-table exact quantiles as Python floats (None when there are no values).
+
+    A sketch tells between which values each quantile lies.  All values outside these ranges are lowered to the end
+    of the range before them (or raised to the first range), which changes no order, so few different values are left to shuffle.
+    """
+    values = _values(df, value, ())
+    # The sketch's error, and room for the neighbours that a quantile is interpolated from.
+    ends = [p + d for p in probs for d in (-3 / ACCURACY, 3 / ACCURACY)]
+    n, found = values.agg(F.count("_v"), F.percentile_approx("_v", [min(max(e, 0.0), 1.0) for e in ends], ACCURACY)).first()
+    if n > 4 * ACCURACY:
+        # Nothing lies beyond the first and the last value.
+        found = [v if 0 < e < 1 else float("-inf") if e <= 0 else float("inf") for v, e in zip(found, ends)]
+        ranges, v = sorted(zip(found[::2], found[1::2])), F.col("_v")
+        inside = reduce(Column.__or__, [v.between(low, high) for low, high in ranges])
+        before = F.greatest(F.lit(ranges[0][0]), *[F.when(v > high, F.lit(high)) for _, high in ranges])
+        values = values.select(F.when(inside, v).otherwise(before).alias("_v"))
+    rows = {r["p"]: r["value"] for r in exact_quantiles(values, "_v", probs).collect()}
     return [rows.get(float(p)) for p in probs]
 
 

@@ -1,6 +1,7 @@
 import numpy as np
 import pytest
 
+from starmart.operators import quantiles
 from starmart.operators.quantiles import approx_quantile_values, exact_quantile_values, exact_quantiles
 
 
@@ -37,3 +38,15 @@ def test_sketch_gives_values_of_the_column_within_its_rank_bound(spark):
     s = np.sort(vals)
     for p, v in zip([0.25, 0.75, 0.99], approx_quantile_values(df, "v", [0.25, 0.75, 0.99])):
         assert v in vals and abs(np.searchsorted(s, v) - p * (len(s) - 1)) <= 0.001 * len(s)
+
+
+def test_few_different_values_are_shuffled(spark, monkeypatch):
+    seen, exact = [], quantiles.exact_quantiles
+    monkeypatch.setattr(quantiles, "exact_quantiles", lambda df, *rest: seen.append(df) or exact(df, *rest))
+    # Half of the values are different, the others are 0.25, 0.5 or 0.75.
+    df = spark.range(100_000).selectExpr("CASE WHEN id % 2 = 0 THEN rand(7) ELSE (id % 3 + 1) / 4.0D END AS v")
+    df = spark.createDataFrame(df.toPandas())
+    probs = [0.9, 0.0, 0.25, 0.5, 0.1, 1.0]
+    expected = np.quantile(df.toPandas().v, probs)
+    assert quantiles.exact_quantile_values(df, "v", probs) == pytest.approx(list(expected), rel=1e-12)
+    assert seen[0].distinct().count() < 1000
